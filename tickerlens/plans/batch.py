@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.operators import annual, industry, leaders, prepare, quality, trends
+from tickerlens.operators import annual, approx, industry, leaders, learning, prepare, quality, samples, similarity, trends
 from tickerlens.operators.summary import ticker_year_summary as _ticker_year_summary
 from tickerlens.sources.tables import read_table
 
@@ -166,3 +166,31 @@ def listing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_tickers(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "prices"))
+
+
+def similar_trend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_trend_pairs(_quotes(spark, data_dir))
+
+
+def approx_similar_trend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.approx_similar_trend_pairs(_quotes(spark, data_dir))
+
+
+def trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.trend_clusters(_quotes(spark, data_dir))
+
+
+def approx_tickers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_tickers_per_sector_year(_quotes(spark, data_dir))
+
+
+def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_close_quantiles(_quotes(spark, data_dir))
+
+
+def trend_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.trend_kmeans(_quotes(spark, data_dir))
+
+
+def jobs_on_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.jobs_on_samples(_quotes(spark, data_dir))
