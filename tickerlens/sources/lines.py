@@ -55,22 +55,43 @@ def _text(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``clean`` (line without CR and surrounding spaces), ``fields`` and ``reason``.
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """file, line_no, value, the header flag and the split fields of each line.
 
-    ``is_header`` marks header lines; ``reason`` is NULL for good lines.
+    The line is cleaned (trailing CR and surrounding spaces removed) and
+    split once here.
     """
     clean = F.trim(strip_carriage_return(F.col("value")))
-    df = lines.withColumn("clean", clean).withColumn("fields", F.split(F.col("clean"), ",", -1))
-    f = F.col("fields")
-    numbers_ok = _is_integer(_field(f, 0)) & _is_integer(_field(f, 9))
+    return (lines.select("file", "line_no", "value", clean.alias("_clean"))
+            .select("file", "line_no", "value", (F.col("_clean") == F.lit(EXPORT_HEADER)).alias("is_header"),
+                    F.split(F.col("_clean"), ",", -1).alias("fields")))
+
+
+def _reason(fields: Column) -> Column:
+    """Why a line cannot be parsed, or NULL for a good line."""
+    numbers_ok = _is_integer(_field(fields, 0)) & _is_integer(_field(fields, 9))
     for i in range(5, 9):
-        numbers_ok = numbers_ok & _is_finite_decimal(_field(f, i))
-    reason = (F.when(F.size(f) < N_FIELDS, F.lit(TOO_FEW_COLUMNS))
-              .when(~numbers_ok, F.lit(BAD_NUMBER))
-              .when(~_is_date(_field(f, 10)), F.lit(BAD_DATE)))
-    return (df.withColumn("is_header", F.col("clean") == F.lit(EXPORT_HEADER))
-            .withColumn("reason", F.when(~F.col("is_header"), reason)))
+        numbers_ok = numbers_ok & _is_finite_decimal(_field(fields, i))
+    return (F.when(F.size(fields) < N_FIELDS, F.lit(TOO_FEW_COLUMNS))
+            .when(~numbers_ok, F.lit(BAD_NUMBER))
+            .when(~_is_date(_field(fields, 10)), F.lit(BAD_DATE)))
+
+
+def _keep_as(condition: Column, value: Column) -> Column:
+    """A one-element array holding ``value`` when ``condition`` holds, else an empty one.
+
+    Exploding it keeps or drops the row without a Filter.  A Filter would be
+    pushed below the projection that splits the line and would repeat the
+    split once for every field it checks; a generator reads the split fields
+    as they are.
+    """
+    return F.when(condition, F.array(value)).otherwise(F.array_repeat(value, 0))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Each line with ``is_header``, its split ``fields`` and ``reason`` (NULL when good)."""
+    return _split_lines(lines).withColumn(
+        "reason", F.when(~F.col("is_header"), _reason(F.col("fields"))))
 
 
 def _typed_quote(fields: Column) -> list[Column]:
@@ -96,16 +117,21 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
     Header lines are skipped and lines that do not parse are dropped; see
     ``quote_line_rejects`` for those.
     """
-    c = classify_lines(lines)
-    good = c.where(~F.col("is_header") & F.col("reason").isNull())
-    return good.select("file", "line_no", *_typed_quote(F.col("fields")))
+    split = _split_lines(lines)
+    f = F.col("fields")
+    good = ~F.col("is_header") & _reason(f).isNull()
+    return (split.select("file", "line_no", F.explode(_keep_as(good, F.struct(*_typed_quote(f)))).alias("q"))
+            .select("file", "line_no", "q.*"))
 
 
 def quote_line_rejects(lines: DataFrame) -> DataFrame:
     """Every non-header line that cannot be parsed, unchanged, with its reason."""
-    c = classify_lines(lines)
-    return (c.where(F.col("reason").isNotNull())
-            .select("file", "line_no", F.col("value").alias("line"), "reason"))
+    split = _split_lines(lines)
+    reason = _reason(F.col("fields"))
+    rejected = _keep_as(~F.col("is_header") & reason.isNotNull(),
+                        F.struct(F.col("value").alias("line"), reason.alias("reason")))
+    return (split.select("file", "line_no", F.explode(rejected).alias("r"))
+            .select("file", "line_no", "r.line", "r.reason"))
 
 
 def quotes_from_lines(lines: DataFrame) -> DataFrame:
