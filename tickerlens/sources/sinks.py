@@ -25,7 +25,7 @@ def sink_csv(df: DataFrame, path: str, index_column: str | None = None) -> None:
         rest = [c for c in df.columns if c != index_column]
         df = df.select(F.col(index_column).alias(""), *rest)
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
 def sink_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
