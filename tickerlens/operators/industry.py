@@ -150,8 +150,25 @@ def industry_year_counts(quotes: DataFrame) -> DataFrame:
                  F.count_distinct("row_id").alias("distinct_rows")))
 
 
-def industry_report_text(report: DataFrame) -> DataFrame:
-    """Eight tab-separated fields per report row, the industry change at two decimals."""
+def industry_report_text(report: DataFrame, style: str = "tab") -> DataFrame:
+    """The report as text lines.
+
+    ``tab``: eight tab-separated fields per row, the industry change at two
+    decimals.  ``labelled``: one labelled record per line.
+    """
+    if style == "labelled":
+        value = F.concat(
+            F.lit("Sector: "), F.coalesce(F.col("sector"), F.lit("")),
+            F.lit(", Industry: "), F.coalesce(F.col("industry"), F.lit("")),
+            F.lit(", Year: "), F.col("year").cast("string"),
+            F.lit(", Change: "), F.coalesce(round_half_even_text(F.col("industry_pct_change"), 2), F.lit("None")),
+            F.lit("%, Top gainer: "), F.coalesce(F.col("top_gainer"), F.lit("None")),
+            F.lit(" ("), F.coalesce(plain_decimal_text(F.col("top_gainer_pct")), F.lit("None")),
+            F.lit("%), Most traded: "), F.coalesce(F.col("top_volume_ticker"), F.lit("None")),
+            F.lit(" ("), F.coalesce(F.col("top_volume").cast("string"), F.lit("None")), F.lit(")"))
+        return report.select("sector", "industry", "year", "industry_pct_change", value.alias("value"))
+    if style != "tab":
+        raise ValueError("style must be 'tab' or 'labelled'")
     value = F.concat_ws(
         "\t",
         F.coalesce(F.col("sector"), F.lit("")),

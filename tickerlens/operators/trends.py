@@ -97,13 +97,22 @@ def trend_groups_by_name(quotes: DataFrame, min_year: int = 2000, min_quotes: in
     return group_by_pattern(windows, "label", min_members)
 
 
-def trend_report_text(groups: DataFrame) -> DataFrame:
-    """One sentence per trend group naming its tickers, changes and years."""
+def trend_report_text(groups: DataFrame, label: str = "Tickers") -> DataFrame:
+    """One sentence per trend group naming its members, changes and years.
+
+    ``label`` starts the sentence: "Tickers" for ticker groups, "Companies"
+    for groups of names.  Changes held as text are written as they are.
+    """
     quoted = F.transform(F.col("members"), lambda m: F.concat(F.lit("'"), m, F.lit("'")))
+    def change_text(c: str):
+        if dict(groups.dtypes)[c] == "string":
+            return F.col(c)
+        return round_half_even_text(F.col(c), 1)
+
     value = F.concat(
-        F.lit("Tickers ["), F.array_join(quoted, ", "),
+        F.lit(f"{label} ["), F.array_join(quoted, ", "),
         F.lit("] share the same trend ["),
-        F.concat_ws(", ", *[round_half_even_text(F.col(c), 1) for c in ("pct1", "pct2", "pct3")]),
+        F.concat_ws(", ", *[change_text(c) for c in ("pct1", "pct2", "pct3")]),
         F.lit("] in years ["),
         F.concat_ws(", ", *[(F.col("year1") + i).cast("string") for i in range(3)]),
         F.lit("]"))

@@ -90,3 +90,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def query_quotes_sql(quotes: DataFrame, sql: str, view: str = "quotes") -> DataFrame:
+    """Expose ``quotes`` as a temporary view and run a SQL statement over it.
+
+    The statement may use named steps (``WITH ... AS``) like any Spark SQL
+    query; Catalyst plans it exactly as the equivalent DataFrame code.
+    """
+    quotes.createOrReplaceTempView(view)
+    return quotes.sparkSession.sql(sql)
