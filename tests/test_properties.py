@@ -255,3 +255,19 @@ def test_numbering_splits_a_large_group_of_copies(spark):
     assert sorted(r.n for r in out) == list(range(1, len(rows) + 1))
     by_n = [(r.t, r.v) for r in sorted(out, key=lambda r: r.n)]
     assert by_n == [("A", 1), ("B", 2), ("HOT", 0)] + [("HOT", 1)] * 50 + [("Z", None)]
+
+
+def test_rank_descending_matches_sql_rank(spark):
+    from tickerlens.operators.ranking import rank_descending
+    rnd = random.Random(3)
+    # Made-up groups: one holds most rows; values repeat; some values and one group key are NULL.
+    rows = [(rnd.choice(["BIG"] * 8 + ["S1", None]), rnd.choice([1, 2]),
+             rnd.choice([None, 0.0, -0.0, 1.5, 2.5, 3.5, float(rnd.randint(0, 30))])) for _ in range(600)]
+    df = spark.createDataFrame(rows, "g string, y int, m double").repartition(6)
+    got = [(r.g, r.y, r.m, r.rk) for r in rank_descending(df, ["g", "y"], "m", "rk").collect()]
+    want = []
+    for g, y, m in rows:
+        rk = None if m is None else 1 + sum(1 for g2, y2, m2 in rows if g2 == g and y2 == y and m2 is not None and m2 > m)
+        want.append((g, y, m, rk))
+    key = lambda t: repr(t)
+    assert sorted(got, key=key) == sorted(want, key=key)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions import percent_change, plain_decimal_text, round_half_even_text
+from tickerlens.operators.ranking import rank_descending
 from tickerlens.operators.summary import with_pct_change, year_summary
 
 REPORT_COLUMNS = ["sector", "industry", "year", "industry_pct_change", "top_gainer",
@@ -131,11 +132,16 @@ def industry_top_gainers_tied(quotes: DataFrame) -> DataFrame:
 
 
 def industry_rankings(quotes: DataFrame) -> DataFrame:
-    """Rank each stock within its industry-year by change and by total volume."""
+    """Rank each stock within its industry-year by change and by total volume.
+
+    Ranks come from ``rank_descending``, which never holds a whole
+    industry-year in one task, so one industry with most of the stocks
+    still spreads over the cluster.
+    """
     ty = with_pct_change(year_summary(quotes.where(F.col("industry").isNotNull()),
                                       ["industry", "ticker"]), on_zero="null")
-    ranked = rank_within(ty, ["industry", "year"], "pct_change", "change_rank")
-    ranked = rank_within(ranked, ["industry", "year"], "total_volume", "volume_rank")
+    ranked = rank_descending(ty, ["industry", "year"], "pct_change", "change_rank")
+    ranked = rank_descending(ranked, ["industry", "year"], "total_volume", "volume_rank")
     return ranked.select("industry", "year", "ticker", "pct_change", "change_rank",
                          "total_volume", "volume_rank")
 
