@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import percent_change, plain_decimal_text, round_half_even_text
 from tickerlens.operators.ranking import rank_descending
 from tickerlens.operators.summary import with_pct_change, year_summary
+from tickerlens.session import materialize
 
 REPORT_COLUMNS = ["sector", "industry", "year", "industry_pct_change", "top_gainer",
                   "top_gainer_pct", "top_volume_ticker", "top_volume"]
@@ -109,7 +110,7 @@ def industry_report_weighted(quotes: DataFrame) -> DataFrame:
     industry, year); leaders are found per (industry, year) across sectors,
     and each change row pairs with every tied gainer and volume leader.
     """
-    ty = industry_ticker_years(quotes.where(F.col("industry").isNotNull()), on_zero="null")
+    ty = materialize(industry_ticker_years(quotes.where(F.col("industry").isNotNull()), on_zero="null"))
     change = (ty.groupBy("sector", "industry", "year")
               .agg(F.sum(F.col("first_close") * F.col("n_quotes")).alias("w_first"),
                    F.sum(F.col("last_close") * F.col("n_quotes")).alias("w_last"))
@@ -138,8 +139,8 @@ def industry_rankings(quotes: DataFrame) -> DataFrame:
     industry-year in one task, so one industry with most of the stocks
     still spreads over the cluster.
     """
-    ty = with_pct_change(year_summary(quotes.where(F.col("industry").isNotNull()),
-                                      ["industry", "ticker"]), on_zero="null")
+    ty = materialize(with_pct_change(year_summary(quotes.where(F.col("industry").isNotNull()),
+                                                  ["industry", "ticker"]), on_zero="null"))
     ranked = rank_descending(ty, ["industry", "year"], "pct_change", "change_rank")
     ranked = rank_descending(ranked, ["industry", "year"], "total_volume", "volume_rank")
     return ranked.select("industry", "year", "ticker", "pct_change", "change_rank",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.operators.trends import consecutive_year_windows, trend_ticker_years, ticker_trend_windows
-from tickerlens.session import ensure_checkpoint_dir
+from tickerlens.session import ensure_checkpoint_dir, materialize
 
 TOLERANCE = 1.0
 _PCTS = ("pct1", "pct2", "pct3")
@@ -86,11 +86,11 @@ def approx_similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE,
 
 
 def similar_trend_pairs(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    return similar_pairs(exact_trend_windows(quotes), tolerance)
+    return similar_pairs(materialize(exact_trend_windows(quotes)), tolerance)
 
 
 def approx_similar_trend_pairs(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    return approx_similar_pairs(exact_trend_windows(quotes), tolerance)
+    return approx_similar_pairs(materialize(exact_trend_windows(quotes)), tolerance)
 
 
 def connected_tickers(edges: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def trend_clusters(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3)
     Only trends held by two or more tickers link anyone, so tickers with no
     link are left out.  ``size`` is the number of tickers in the cluster.
     """
-    windows = ticker_trend_windows(quotes, min_year, min_quotes)
+    windows = materialize(ticker_trend_windows(quotes, min_year, min_quotes))
     pattern = F.struct("year1", "pct1", "pct2", "pct3")
     shared = (windows.groupBy("year1", "pct1", "pct2", "pct3").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= 2).drop("n"))

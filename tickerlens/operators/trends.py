@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions import percent_change, round_half_even, round_half_even_text
 from tickerlens.operators.summary import first_close_agg, last_close_agg
+from tickerlens.session import materialize
 
 
 def trend_ticker_years(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3,
@@ -144,9 +145,9 @@ def trend_runs(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3,
         f"'changes', transform(slice(run, i + 1, j - i + 1), e -> e.change)))))")
     candidates = islands.select("ticker", F.explode(spans).alias("s")).select(
         "ticker", "s.year1", "s.year2", "s.changes")
-    groups = (candidates.groupBy("year1", "year2", "changes")
-              .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("ticker")).alias("members"))
-              .where(F.col("n") >= min_members))
+    groups = materialize(candidates.groupBy("year1", "year2", "changes")
+                         .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("ticker")).alias("members"))
+                         .where(F.col("n") >= min_members))
     longer = groups.where(F.col("year2") - F.col("year1") >= min_length)
     left_trim = longer.select((F.col("year1") + 1).alias("year1"), "year2",
                               F.slice("changes", 2, 1 << 20).alias("changes"), "n")

@@ -74,3 +74,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where one intermediate result (a ticker-year summary, a set of
+    trend windows) feeds several branches of a plan: Catalyst prunes each
+    branch differently, so without this the daily rows would be scanned and
+    shuffled once per branch.  The stored copy also cuts the lineage, so a
+    lost executor does not recompute the whole upstream plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
