@@ -112,3 +112,31 @@ def test_rounding_follows_the_exact_binary_value(spark, value, decimals, expecte
     from tickerlens.functions import round_half_even
     got = spark.range(1).select(round_half_even(F.lit(value), decimals).alias("x")).first().x
     assert got == expected and math.copysign(1, got) == math.copysign(1, expected)
+
+
+def test_half_up_rounding_option(spark):
+    from pyspark.sql import functions as F
+
+    from tickerlens.functions import round_value
+    row = spark.range(1).select(round_value(F.lit(2.675), 2, "half_up").alias("u"),
+                                round_value(F.lit(2.675), 2, "exact").alias("e")).first()
+    assert (row.u, row.e) == (2.68, 2.67)
+
+
+def test_four_year_trend_windows(spark):
+    got = sorted((r.year1, r.pct1, r.pct2, r.pct3, r.pct4, tuple(r.members))
+                 for r in trends.trend_groups(trend_quotes(spark), years=4).collect())
+    assert got == [(2000, 10.0, -5.0, 2.0, 7.0, ("AAA", "BBB"))]
+
+
+def test_line_errors_can_fail_the_job(spark):
+    from tickerlens.sources.lines import scan_quote_lines
+    # Export lines made up for the test; the second has a bad price.
+    lines = spark.createDataFrame(
+        [("f.csv", 1, ",ticker,name,sector,industry,open,close,low,high,volume,date"),
+         ("f.csv", 2, "1,AAA,A,S,I,1.0,x,1.0,1.0,5,2000-01-03"),
+         ("f.csv", 3, "2,AAA,A,S,I,1.0,1.0,1.0,1.0,5,2000-01-04")], "file string, line_no bigint, value string")
+    assert scan_quote_lines(lines, "drop").count() == 1
+    assert scan_quote_lines(lines, "keep").where("close IS NULL").count() == 1
+    with pytest.raises(ValueError, match="bad_number"):
+        scan_quote_lines(lines, "fail")

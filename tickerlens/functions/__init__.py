@@ -6,6 +6,7 @@ from tickerlens.functions.numbers import (
     quote_year,
     round_half_even,
     round_half_even_text,
+    round_value,
 )
 from tickerlens.functions.text import clean_listing_text, listing_category
 
@@ -17,4 +18,5 @@ __all__ = [
     "quote_year",
     "round_half_even",
     "round_half_even_text",
+    "round_value",
 ]

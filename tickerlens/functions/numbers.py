@@ -58,6 +58,19 @@ def round_half_even(x: Column, decimals: int, signed_zero: bool = True) -> Colum
     return rounded if signed_zero else rounded + F.lit(0.0)
 
 
+def round_value(x: Column, decimals: int, rounding: str = "exact") -> Column:
+    """Round with the chosen rule: ``exact`` (half-even on the binary value) or ``half_up``.
+
+    ``half_up`` is Spark's ``round``, which rounds the shortest decimal text
+    of the value half away from zero (2.675 -> 2.68).
+    """
+    if rounding == "exact":
+        return round_half_even(x, decimals)
+    if rounding == "half_up":
+        return F.round(x, decimals)
+    raise ValueError("rounding must be 'exact' or 'half_up'")
+
+
 def plain_decimal_text(x: Column) -> Column:
     """Shortest decimal text that reads back to the same double, no exponent.
 

@@ -23,6 +23,11 @@ SAMPLE_FRACTIONS = (0.5, 0.2, 0.05)
 SAMPLE_SEED = 1
 
 
+def project_quote_columns(df: DataFrame) -> DataFrame:
+    """Keep the merged-quote columns that exist in ``df`` (drops exchange and adj_close)."""
+    return df.select(*[c for c in QUOTE_COLUMNS if c in df.columns])
+
+
 def clean_listing(stocks: DataFrame) -> DataFrame:
     """Listing without exchange; commas become spaces, ``N/A`` categories become NULL."""
     return stocks.select(

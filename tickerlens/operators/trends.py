@@ -49,40 +49,51 @@ def trend_ticker_years(quotes: DataFrame, min_year: int = 2000, min_quotes: int
     return ty.select(*cols)
 
 
-def consecutive_year_windows(ticker_years: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Each ticker's windows of three consecutive kept years: year1, pct1..pct3.
+def consecutive_year_windows(ticker_years: DataFrame, extra: tuple[str, ...] = (),
+                             years: int = 3) -> DataFrame:
+    """Each ticker's windows of ``years`` consecutive kept years: year1, pct1..pctN.
 
     ``extra`` names columns of the first year to carry along.  A missing
-    year breaks the run.
+    year breaks the run.  The window per ticker holds one row per kept
+    year, so it is bounded by the span of the data.
     """
+    if years < 1:
+        raise ValueError("years must be >= 1")
     w = Window.partitionBy("ticker").orderBy("year")
-    out = (ticker_years
-           .withColumn("_y2", F.lead("year", 1).over(w))
-           .withColumn("_y3", F.lead("year", 2).over(w))
-           .withColumn("pct2", F.lead("change", 1).over(w))
-           .withColumn("pct3", F.lead("change", 2).over(w))
-           .where((F.col("_y2") == F.col("year") + 1) & (F.col("_y3") == F.col("year") + 2)))
+    out = ticker_years
+    keep = F.lit(True)
+    for k in range(1, years):
+        out = (out.withColumn(f"_y{k + 1}", F.lead("year", k).over(w))
+               .withColumn(f"pct{k + 1}", F.lead("change", k).over(w)))
+        keep = keep & (F.col(f"_y{k + 1}") == F.col("year") + k)
+    out = out.where(keep)
     return out.select("ticker", F.col("year").alias("year1"), F.col("change").alias("pct1"),
-                      "pct2", "pct3", *extra)
+                      *[f"pct{k + 1}" for k in range(1, years)], *extra)
 
 
-def ticker_trend_windows(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3) -> DataFrame:
-    """Every ticker's three-year windows of one-decimal changes from ``min_year``."""
-    return consecutive_year_windows(trend_ticker_years(quotes, min_year, min_quotes))
+def ticker_trend_windows(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3,
+                         years: int = 3, decimals: int = 1) -> DataFrame:
+    """Every ticker's windows of ``years`` consecutive one-decimal changes from ``min_year``."""
+    return consecutive_year_windows(trend_ticker_years(quotes, min_year, min_quotes, decimals), years=years)
+
+
+def _pattern_columns(windows: DataFrame) -> list[str]:
+    return ["year1"] + sorted((c for c in windows.columns if c.startswith("pct")), key=lambda c: int(c[3:]))
 
 
 def group_by_pattern(windows: DataFrame, member: str = "ticker", min_members: int = 2) -> DataFrame:
-    """One row per (year1, pct1, pct2, pct3) shared by at least ``min_members`` windows."""
-    return (windows.groupBy("year1", "pct1", "pct2", "pct3")
+    """One row per (year1, pct1, ..., pctN) shared by at least ``min_members`` windows."""
+    return (windows.groupBy(*_pattern_columns(windows))
             .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list(member)).alias("members"))
             .where(F.col("_n") >= min_members)
             .drop("_n"))
 
 
 def trend_groups(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3,
-                 min_members: int = 2) -> DataFrame:
-    """Tickers whose one-decimal yearly changes are equal over the same three years."""
-    return group_by_pattern(ticker_trend_windows(quotes, min_year, min_quotes), "ticker", min_members)
+                 min_members: int = 2, years: int = 3, decimals: int = 1) -> DataFrame:
+    """Tickers whose rounded yearly changes are equal over the same ``years`` consecutive years."""
+    return group_by_pattern(ticker_trend_windows(quotes, min_year, min_quotes, years, decimals),
+                            "ticker", min_members)
 
 
 def trend_groups_by_name(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 2,

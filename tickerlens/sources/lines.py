@@ -139,6 +139,27 @@ def quotes_from_lines(lines: DataFrame) -> DataFrame:
     return parse_quote_lines(lines).select(*QUOTE_COLUMNS)
 
 
+def scan_quote_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed quotes from export lines, with a choice for lines that do not parse.
+
+    ``drop`` skips them (see ``quote_line_rejects`` for the log), ``keep``
+    keeps every data line with unparsable cells as NULL, and ``fail`` raises
+    if any line is rejected (checked with one small job that stops at the
+    first reject).
+    """
+    if on_error == "drop":
+        return quotes_from_lines(lines)
+    if on_error == "keep":
+        return read_quotes_lenient(lines).select(*QUOTE_COLUMNS)
+    if on_error == "fail":
+        first = quote_line_rejects(lines).limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"line {r['line_no']} of {r['file']} rejected: {r['reason']}")
+        return quotes_from_lines(lines)
+    raise ValueError("on_error must be 'drop', 'keep' or 'fail'")
+
+
 def _lenient_integer(c: Column) -> Column:
     t = F.trim(c)
     return F.when(t.rlike(_SIGNED_INTEGER), t.try_cast("bigint"))
