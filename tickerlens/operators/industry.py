@@ -147,6 +147,16 @@ def industry_rankings(quotes: DataFrame) -> DataFrame:
                          "total_volume", "volume_rank")
 
 
+def sector_rankings(quotes: DataFrame) -> DataFrame:
+    """Rank each stock within its sector-year by change and by total volume (NULL sector ignored)."""
+    ty = materialize(with_pct_change(year_summary(quotes.where(F.col("sector").isNotNull()),
+                                                  ["sector", "ticker"]), on_zero="null"))
+    ranked = rank_descending(ty, ["sector", "year"], "pct_change", "change_rank")
+    ranked = rank_descending(ranked, ["sector", "year"], "total_volume", "volume_rank")
+    return ranked.select("sector", "year", "ticker", "pct_change", "change_rank",
+                         "total_volume", "volume_rank")
+
+
 def industry_year_counts(quotes: DataFrame) -> DataFrame:
     """Per (sector, industry, year): distinct tickers, quote rows and distinct row ids."""
     return (quotes.where(F.col("date").isNotNull())

@@ -194,3 +194,24 @@ def trend_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jobs_on_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.jobs_on_samples(_quotes(spark, data_dir))
+
+
+def stock_report_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return annual.stock_report_text(_quotes(spark, data_dir), style="tab")
+
+
+def industry_report_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = industry.industry_report(_quotes(spark, data_dir))
+    return industry.sort_industry_report(industry.industry_report_text(report, style="labelled"))
+
+
+def trend_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.trend_report_text(trends.trend_groups_by_name(_quotes(spark, data_dir)), label="Companies")
+
+
+def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return industry.sector_rankings(_quotes(spark, data_dir))
+
+
+def trend_groups_four_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.trend_groups(_quotes(spark, data_dir), years=4)
