@@ -64,3 +64,18 @@ def test_dedup_stream_resumes_without_duplicates(spark, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.count() == deliveries.select("delivery_id").distinct().count()
     assert stored.groupBy("delivery_id").count().where("count > 1").count() == 0
+
+
+def test_feed_in_reverse_arrival_order_gives_the_same_bars(spark, tmp_path):
+    folder = data_dir("odd")
+    deliveries = read_table(spark, folder, "price_deliveries")
+    ordered = deliveries.withColumn("_n", F.ntile(5).over(Window.orderBy(F.col("received_at").desc(),
+                                                                         F.col("delivery_id").desc())))
+    src = tmp_path / "src"
+    src.mkdir()
+    for i in range(1, 6):
+        ordered.where(F.col("_n") == i).drop("_n").coalesce(1).write.parquet(str(src / f"part{i}"))
+    tables = run_feed(spark, str(src / "*"), str(tmp_path / "work"), views=("daily",), max_files_per_trigger=2)
+    assert normalized(tables.current_bars().select(*feed.CURRENT_BAR_COLUMNS).collect()) == \
+        normalized(feed.current_bars(deliveries).collect())
+    assert_same(tables.daily_table(), reference_sql("daily_market_volume"), folder)
