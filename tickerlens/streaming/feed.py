@@ -100,11 +100,14 @@ class FeedTables:
         return group_report(summary, ["sector", "industry"]).withColumnRenamed(
             "pct", "industry_pct_change").select(*REPORT_COLUMNS)
 
-    def state_table(self) -> DataFrame:
-        return read_keyed_table(self.spark, self.state, self._state_schema(), STATE_KEYS)
+    def state_table(self, years: Sequence[int] | None = None) -> DataFrame:
+        """Feed state per (ticker, date); ``years`` limits the read to those bar years."""
+        where = None if years is None else F.col("year").isin(list(years))
+        return read_keyed_table(self.spark, self.state, self._state_schema(), STATE_KEYS,
+                                partition_by=("year",), where=where)
 
-    def current_bars(self) -> DataFrame:
-        return feed.current_bars_from_state(self.state_table())
+    def current_bars(self, years: Sequence[int] | None = None) -> DataFrame:
+        return feed.current_bars_from_state(self.state_table(years))
 
     def daily_table(self) -> DataFrame:
         schema = feed.daily_market_volume(feed.current_bars(self._empty_deliveries())).schema
@@ -114,22 +117,31 @@ class FeedTables:
         schema = self._annual_of(feed.current_bars(self._empty_deliveries())).schema
         return read_keyed_table(self.spark, self.annual, schema, ["ticker", "name", "year"])
 
-    def summary_table(self) -> DataFrame:
+    def summary_table(self, years: Sequence[int] | None = None) -> DataFrame:
         schema = self._summary_of(feed.current_bars(self._empty_deliveries())).schema
-        return read_keyed_table(self.spark, self.summary, schema, ["sector", "industry", "ticker", "year"])
+        where = None if years is None else F.col("year").isin(list(years))
+        return read_keyed_table(self.spark, self.summary, schema, ["sector", "industry", "ticker", "year"],
+                                partition_by=("year",), where=where)
 
     def report_table(self) -> DataFrame:
         schema = self._report_of(self._summary_of(feed.current_bars(self._empty_deliveries()))).schema
         return read_keyed_table(self.spark, self.report, schema, ["sector", "industry", "year"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int, views: Iterable[str]) -> None:
-        """Upsert one micro-batch of changed state and refresh the derived tables."""
-        write_batch(_state_rows(batch), self.state, batch_id)
+        """Upsert one micro-batch of changed state and refresh the derived tables.
+
+        Derived rows are recomputed only for the dates, ticker-years or
+        industry-years the batch touched, and the current bars are read only
+        for the bar years it touched (a list bounded by the calendar).
+        """
+        state = _state_rows(batch).withColumn("year", F.year("date"))
+        write_batch(state, self.state, batch_id, partition_by=("year",))
         changed = self.spark.read.parquet(f"{self.state}/batch_id={batch_id}")
         views = set(views)
         if not views:
             return
-        bars = self.current_bars()
+        years = sorted(r["year"] for r in changed.select("year").distinct().collect() if r["year"] is not None)
+        bars = self.current_bars(years)
         if "daily" in views:
             dates = changed.select("date")
             write_batch(feed.daily_market_volume(_null_safe_semi(bars, dates, ["date"])), self.daily, batch_id)
@@ -140,10 +152,10 @@ class FeedTables:
             if "annual" in views:
                 write_batch(self._annual_of(touched), self.annual, batch_id)
             if "industry" in views:
-                write_batch(self._summary_of(touched), self.summary, batch_id)
+                write_batch(self._summary_of(touched), self.summary, batch_id, partition_by=("year",))
                 fresh = self.spark.read.parquet(f"{self.summary}/batch_id={batch_id}")
                 groups = fresh.select("sector", "industry", "year").distinct()
-                summary = _null_safe_semi(self.summary_table(), groups, ["sector", "industry", "year"])
+                summary = _null_safe_semi(self.summary_table(years), groups, ["sector", "industry", "year"])
                 write_batch(self._report_of(summary), self.report, batch_id)
 
 

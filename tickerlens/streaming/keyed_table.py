@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -32,17 +32,33 @@ def prepare_keyed_table(path: str) -> None:
         os.makedirs(local, exist_ok=True)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; idempotent for a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's changed rows; idempotent for a replayed batch.
+
+    ``partition_by`` names integer columns (such as a year) to lay the batch
+    out by, so that readers interested in a few values skip the rest.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: StructType,
-                     keys: Sequence[str]) -> DataFrame:
-    """Current content: for each key the row from its newest batch."""
+                     keys: Sequence[str], partition_by: Sequence[str] = (),
+                     where: Column | None = None) -> DataFrame:
+    """Current content: for each key the row from its newest batch.
+
+    ``where`` may only test key columns or ``partition_by`` columns (values
+    every version of a key shares); it is applied before resolving versions,
+    so a test on a partition column prunes whole folders.
+    """
     keys = list(keys)
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())])
+    extra = [StructField(c, IntegerType()) for c in partition_by if c not in schema.fieldNames()]
+    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())] + extra)
     raw = spark.read.schema(full).parquet(path)
+    if where is not None:
+        raw = raw.where(where)
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = (raw.groupBy(*keys)
               .agg(F.max(F.struct(F.col(BATCH_COLUMN).alias("_b"),
