@@ -40,7 +40,7 @@ def test_resume_after_stop_gives_the_batch_result(spark, tmp_path):
         if i in (1, 3):
             # Stop after the files present so far, then resume with the same checkpoint.
             tables = run_feed(spark, str(src / "*"), work, stocks=stocks, views=("daily", "annual", "industry"),
-                              max_files_per_trigger=1)
+                              max_files_per_trigger=1, compact_every=3)
     expected_bars = normalized(feed.current_bars(deliveries).collect())
     assert normalized(tables.current_bars().select(*feed.CURRENT_BAR_COLUMNS).collect()) == expected_bars
     assert_same(tables.daily_table(), reference_sql("daily_market_volume"), folder)
@@ -75,7 +75,8 @@ def test_feed_in_reverse_arrival_order_gives_the_same_bars(spark, tmp_path):
     src.mkdir()
     for i in range(1, 6):
         ordered.where(F.col("_n") == i).drop("_n").coalesce(1).write.parquet(str(src / f"part{i}"))
-    tables = run_feed(spark, str(src / "*"), str(tmp_path / "work"), views=("daily",), max_files_per_trigger=2)
+    tables = run_feed(spark, str(src / "*"), str(tmp_path / "work"), views=("daily",), max_files_per_trigger=1,
+                      compact_every=2)
     assert normalized(tables.current_bars().select(*feed.CURRENT_BAR_COLUMNS).collect()) == \
         normalized(feed.current_bars(deliveries).collect())
     assert_same(tables.daily_table(), reference_sql("daily_market_volume"), folder)

@@ -23,7 +23,12 @@ from tickerlens.operators.industry import REPORT_COLUMNS, group_report
 from tickerlens.operators.summary import with_pct_change, year_summary
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA
 from tickerlens.streaming import deliveries as feed
-from tickerlens.streaming.keyed_table import prepare_keyed_table, read_keyed_table, write_batch
+from tickerlens.streaming.keyed_table import (
+    compact_keyed_table,
+    prepare_keyed_table,
+    read_keyed_table,
+    write_batch,
+)
 
 STATE_KEYS = ["ticker", "date"]
 VIEWS = ("daily", "annual", "industry")
@@ -63,8 +68,10 @@ def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> D
 class FeedTables:
     """Locations and readers of the tables a feed job maintains under ``work_dir``."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, stocks: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, work_dir: str, stocks: DataFrame | None = None,
+                 compact_every: int | None = None):
         self.spark = spark
+        self.compact_every = compact_every
         self.work_dir = work_dir.rstrip("/")
         self.stocks = stocks
         self.checkpoint = f"{self.work_dir}/checkpoint"
@@ -136,11 +143,16 @@ class FeedTables:
         """
         state = _state_rows(batch).withColumn("year", F.year("date"))
         write_batch(state, self.state, batch_id, partition_by=("year",))
-        changed = self.spark.read.parquet(f"{self.state}/batch_id={batch_id}")
         views = set(views)
-        if not views:
-            return
-        years = sorted(r["year"] for r in changed.select("year").distinct().collect() if r["year"] is not None)
+        if views:
+            changed = self.spark.read.parquet(f"{self.state}/batch_id={batch_id}")
+            years = sorted(r["year"] for r in changed.select("year").distinct().collect()
+                           if r["year"] is not None)
+            self._refresh(changed, years, views, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id, views)
+
+    def _refresh(self, changed: DataFrame, years: list[int], views: set[str], batch_id: int) -> None:
         bars = self.current_bars(years)
         if "daily" in views:
             dates = changed.select("date")
@@ -158,17 +170,39 @@ class FeedTables:
                 summary = _null_safe_semi(self.summary_table(years), groups, ["sector", "industry", "year"])
                 write_batch(self._report_of(summary), self.report, batch_id)
 
+    def compact(self, batch_id: int, views: Iterable[str]) -> None:
+        """Store each table's resolved content through ``batch_id`` once (see ``keyed_table``)."""
+        empty = feed.current_bars(self._empty_deliveries())
+        compact_keyed_table(self.spark, self.state, self._state_schema(), STATE_KEYS, batch_id, ("year",))
+        views = set(views)
+        if "daily" in views:
+            compact_keyed_table(self.spark, self.daily, feed.daily_market_volume(empty).schema, ["date"], batch_id)
+        if "annual" in views:
+            compact_keyed_table(self.spark, self.annual, self._annual_of(empty).schema,
+                                ["ticker", "name", "year"], batch_id)
+        if "industry" in views:
+            summary = self._summary_of(empty)
+            compact_keyed_table(self.spark, self.summary, summary.schema,
+                                ["sector", "industry", "ticker", "year"], batch_id, ("year",))
+            compact_keyed_table(self.spark, self.report, self._report_of(summary).schema,
+                                ["sector", "industry", "year"], batch_id)
+
 
 def run_feed(spark: SparkSession, source_dir: str, work_dir: str, *, file_pattern: str | None = None,
              stocks: DataFrame | None = None, views: Sequence[str] = (),
-             max_files_per_trigger: int | None = None) -> FeedTables:
-    """Process every delivery available now, then stop; rerun to resume from the checkpoint."""
+             max_files_per_trigger: int | None = None, compact_every: int | None = 50) -> FeedTables:
+    """Process every delivery available now, then stop; rerun to resume from the checkpoint.
+
+    ``views`` must stay the same for a ``work_dir``.  Every ``compact_every``
+    micro-batches the tables are compacted so reads do not grow with the
+    number of batches; ``None`` turns compaction off.
+    """
     unknown = set(views) - set(VIEWS)
     if unknown:
         raise ValueError(f"unknown views {sorted(unknown)}")
     if views and set(views) & {"annual", "industry"} and stocks is None:
         raise ValueError("the annual and industry views need the stocks listing")
-    tables = FeedTables(spark, work_dir, stocks)
+    tables = FeedTables(spark, work_dir, stocks, compact_every)
     stream = read_feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     query = (streaming_feed_state(stream).writeStream
              .outputMode("update")

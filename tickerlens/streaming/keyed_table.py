@@ -5,6 +5,12 @@ folder with mode overwrite, so replaying a batch after a failure rewrites the
 same folder and never doubles a row.  Reading resolves every key to the row
 of its newest batch.  Stream state is cumulative per key, so the newest row
 of a key is always its complete current value.
+
+Compaction writes the resolved content through batch N once, to
+``_compacted/upto=N``; readers then take the newest compacted copy plus only
+the batch folders after N (pruned by the ``batch_id`` partition column), so
+the work of a read stops growing with the number of batches.  Folders whose
+names start with ``_`` are invisible to plain Parquet reads of the table.
 """
 
 from __future__ import annotations
@@ -44,24 +50,73 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
+COMPACTED_DIR = "_compacted"
+
+
+def _latest_compaction(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest compacted copy, from a listing of the folder names."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMPACTED_DIR}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    ids = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                ids.append(int(name[len("upto="):]))
+    return max(ids) if ids else None
+
+
+def _versions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """All stored versions with their batch id: newest compacted copy plus later batches."""
+    extra = [StructField(c, IntegerType()) for c in partition_by if c not in schema.fieldNames()]
+    data = StructType(list(schema.fields) + extra)
+    full = StructType(list(data.fields) + [StructField(BATCH_COLUMN, IntegerType())])
+    upto = _latest_compaction(spark, path)
+    raw = spark.read.schema(full).parquet(path)
+    if upto is None:
+        return raw
+    compacted = (spark.read.schema(data).parquet(f"{path.rstrip('/')}/{COMPACTED_DIR}/upto={upto}")
+                 .withColumn(BATCH_COLUMN, F.lit(upto)))
+    return raw.where(F.col(BATCH_COLUMN) > upto).unionByName(compacted)
+
+
+def compact_keyed_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+                        through_batch: int, partition_by: Sequence[str] = ()) -> None:
+    """Store the resolved content through ``through_batch`` as one compacted copy.
+
+    Rewriting the same copy on a replayed batch gives the same content, so
+    compaction is as idempotent as the batch writes.
+    """
+    extra = [c for c in partition_by if c not in schema.fieldNames()]
+    current = read_keyed_table(spark, path, schema, keys, partition_by,
+                               where=F.col(BATCH_COLUMN) <= through_batch, keep=extra)
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/{COMPACTED_DIR}/upto={through_batch}")
+
+
 def read_keyed_table(spark: SparkSession, path: str, schema: StructType,
                      keys: Sequence[str], partition_by: Sequence[str] = (),
-                     where: Column | None = None) -> DataFrame:
+                     where: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Current content: for each key the row from its newest batch.
 
-    ``where`` may only test key columns or ``partition_by`` columns (values
-    every version of a key shares); it is applied before resolving versions,
-    so a test on a partition column prunes whole folders.
+    ``where`` may only test key columns, ``partition_by`` columns (values
+    every version of a key shares) or the batch id; it is applied before
+    resolving versions, so a test on a partition column prunes whole
+    folders.  ``keep`` names partition columns to return as well.
     """
     keys = list(keys)
-    extra = [StructField(c, IntegerType()) for c in partition_by if c not in schema.fieldNames()]
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, IntegerType())] + extra)
-    raw = spark.read.schema(full).parquet(path)
+    raw = _versions(spark, path, schema, partition_by)
     if where is not None:
         raw = raw.where(where)
-    values = [f.name for f in schema.fields if f.name not in keys]
+    values = [f.name for f in schema.fields if f.name not in keys] + list(keep)
     newest = (raw.groupBy(*keys)
               .agg(F.max(F.struct(F.col(BATCH_COLUMN).alias("_b"),
                                   *[F.col(c) for c in values])).alias("_r")))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values]).select(
-        *[f.name for f in schema.fields])
+        *[f.name for f in schema.fields], *keep)
