@@ -61,7 +61,8 @@ def industry_report_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     report = industry.industry_report(_quotes(spark, data_dir))
-    return industry.sort_industry_report(industry.industry_report_text(report), sector_desc=True)
+    lines = industry.sort_industry_report(industry.industry_report_text(report), sector_desc=True)
+    return lines.select("sector", "industry", "year", "value")
 
 
 def sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +203,8 @@ def stock_report_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_report_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     report = industry.industry_report(_quotes(spark, data_dir))
-    return industry.sort_industry_report(industry.industry_report_text(report, style="labelled"))
+    lines = industry.sort_industry_report(industry.industry_report_text(report, style="labelled"))
+    return lines.select("sector", "industry", "year", "value")
 
 
 def trend_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
