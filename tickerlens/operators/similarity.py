@@ -2,12 +2,13 @@
 
 Near pairs are found with a grid band join instead of comparing every pair:
 each three-year window is put in a cell of side ``2 * tolerance`` per year,
-and each window probes only the cells its tolerance box overlaps (one or two
-per year).  Two windows within the tolerance always meet in exactly one
-probed cell, so the join is exact while the probe side grows about 3.4x on
-average rather than 27x.  The approximate variant probes only the window's
-own cell in two grids shifted by half a cell, which keeps every pair it
-returns exact and finds most of the others with one probe per grid.
+and each window probes the cells its search box overlaps (one or two per
+year).  With a box of the full tolerance every pair within the tolerance
+meets in exactly one probed cell, so the join is exact; the probe side grows
+about 8x, and no candidate is further than two tolerances away.  The
+approximate search probes a smaller box (``reach`` of the tolerance): it
+still returns only exact rows, finds every pair whose gaps are all within
+the reach, and probes about 5.4 cells instead of 8.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ def exact_trend_windows(quotes: DataFrame, min_year: int = 2000, min_quotes: int
     return consecutive_year_windows(trend_ticker_years(quotes, min_year, min_quotes, decimals=None))
 
 
-def _cell(x: Column, width: float, offset: float = 0.0) -> Column:
-    return F.floor((x - F.lit(offset)) / F.lit(width)).cast("bigint")
+def _cell(x: Column, width: float) -> Column:
+    return F.floor(x / F.lit(width)).cast("bigint")
 
 
 def _gap_filter(tolerance: float) -> tuple[Column, Column]:
@@ -50,39 +51,41 @@ def _side(windows: DataFrame, prefix: str) -> DataFrame:
                           *[F.col(p).alias(f"{prefix}_{p}") for p in _PCTS])
 
 
-def similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Every (ticker_a < ticker_b, year1) whose three changes differ by at most ``tolerance``."""
+def similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE, reach: float = 1.0) -> DataFrame:
+    """(ticker_a < ticker_b, year1) whose three changes differ by at most ``tolerance``.
+
+    ``reach`` (at most 1) is the half-width of the search box in tolerances;
+    1 gives every such pair, a smaller reach misses some pairs with a gap
+    beyond ``reach * tolerance`` and probes fewer cells.
+    """
+    if not 0 < reach <= 1:
+        raise ValueError("reach must be in (0, 1]")
     width = 2.0 * tolerance
     build = _side(windows, "b").select(
         "*", *[_cell(F.col(f"b_{p}"), width).alias(f"c{i}") for i, p in enumerate(_PCTS)])
     probe = _side(windows, "a")
+    box = reach * tolerance
     for i, p in enumerate(_PCTS):
-        lo = _cell(F.col(f"a_{p}") - F.lit(tolerance), width)
-        hi = _cell(F.col(f"a_{p}") + F.lit(tolerance), width)
+        lo = _cell(F.col(f"a_{p}") - F.lit(box), width)
+        hi = _cell(F.col(f"a_{p}") + F.lit(box), width)
         probe = probe.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
     return _pairs_from(probe, build, ["year1", "c0", "c1", "c2"], tolerance)
 
 
+# Search-box half-width of the approximate search, in tolerances.
+APPROX_REACH = 0.75
+
+
 def approx_similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE,
-                         cells_per_tolerance: float = 4.0) -> DataFrame:
-    """Most similar pairs, found within single cells of two shifted grids; no false pairs.
-
-    Cells are ``cells_per_tolerance`` tolerances wide and the second grid is
-    shifted by half a cell.  In each year a pair closer than the tolerance is
-    split by at most one of the two grids, so a pair is missed only when one
-    year is split by the first grid and another year by the second.  Wider
-    cells miss fewer pairs and check more candidates.
+                         reach: float = APPROX_REACH) -> DataFrame:
+    """Most near pairs with fewer probes; every row returned is exact, none repeats.
+
+    A pair is missed only if some year's gap exceeds ``reach * tolerance``
+    and a cell border falls between the edge of the search box and the
+    other window; for gaps spread evenly up to the tolerance about 95% of
+    pairs are found with the default reach.
     """
-    width = cells_per_tolerance * tolerance
-    found = None
-    for offset in (0.0, width / 2.0):
-        build = _side(windows, "b").select(
-            "*", *[_cell(F.col(f"b_{p}"), width, offset).alias(f"c{i}") for i, p in enumerate(_PCTS)])
-        probe = _side(windows, "a").select(
-            "*", *[_cell(F.col(f"a_{p}"), width, offset).alias(f"c{i}") for i, p in enumerate(_PCTS)])
-        pairs = _pairs_from(probe, build, ["year1", "c0", "c1", "c2"], tolerance)
-        found = pairs if found is None else found.unionByName(pairs)
-    return found.dropDuplicates(["ticker_a", "ticker_b", "year1"])
+    return similar_pairs(windows, tolerance, reach)
 
 
 def similar_trend_pairs(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
