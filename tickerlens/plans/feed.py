@@ -52,7 +52,8 @@ def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dedup(spark, data_dir, new_work_dir(spark, "validate-deliveries"), file_pattern=FEED_FILE,
                     failing_only=True)
-    return spark.read.parquet(out).select("delivery_id", "ticker", "date", "received_at", "reasons")
+    schema = feed.failing_deliveries(spark.createDataFrame([], PRICE_DELIVERIES_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(out)
 
 
 def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
