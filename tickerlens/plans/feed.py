@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.session import new_work_dir
+from tickerlens.session import materialize, new_work_dir
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, read_table
 from tickerlens.streaming import deliveries as feed
 from tickerlens.streaming.feed import run_dedup, run_feed
@@ -60,11 +60,14 @@ def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.delivery_corrections(_deliveries(spark, data_dir))
 
 
+def _stored_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars computed once and stored, as the merge reads them twice (keys and rows)."""
+    return materialize(feed.current_bars(_deliveries(spark, data_dir)))
+
+
 def merge_deliveries_into_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feed.current_bars(_deliveries(spark, data_dir))
-    return feed.merge_into_prices(read_table(spark, data_dir, "prices"), bars)
+    return feed.merge_into_prices(read_table(spark, data_dir, "prices"), _stored_current_bars(spark, data_dir))
 
 
 def latest_close_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feed.current_bars(_deliveries(spark, data_dir))
-    return feed.latest_close_per_ticker(read_table(spark, data_dir, "prices"), bars)
+    return feed.latest_close_per_ticker(read_table(spark, data_dir, "prices"), _stored_current_bars(spark, data_dir))

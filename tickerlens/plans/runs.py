@@ -16,6 +16,7 @@ from tickerlens.plans import batch
 from tickerlens.sources import lines as text_lines
 from tickerlens.sources.sinks import sink_csv, sink_delimited, sink_json, sink_text
 from tickerlens.sources.tables import QUOTE_COLUMNS, read_table
+from tickerlens.session import materialize
 from tickerlens.streaming import deliveries as feed
 
 
@@ -97,7 +98,7 @@ def run_merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> No
     The output folder is replaced as a whole and never is the input, so a
     rerun after a stop gives the same table.
     """
-    bars = feed.current_bars(read_table(spark, data_dir, "price_deliveries"))
+    bars = materialize(feed.current_bars(read_table(spark, data_dir, "price_deliveries")))
     merged = feed.merge_into_prices(read_table(spark, data_dir, "prices"), bars)
     merged.write.mode("overwrite").parquet(_out(out_dir, "prices_merged"))
 
