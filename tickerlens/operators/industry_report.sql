@@ -12,8 +12,8 @@ tp AS (
 SELECT sector, industry, year,
        CASE WHEN sum(first_close) = 0 THEN NULL
             ELSE ((sum(last_close) - sum(first_close)) / sum(first_close)) * 100 END AS industry_pct_change,
-       (min({'n': -pct_change, 't': ticker}) FILTER (WHERE pct_change IS NOT NULL)).t AS top_gainer,
-       -(min({'n': -pct_change, 't': ticker}) FILTER (WHERE pct_change IS NOT NULL)).n AS top_gainer_pct,
+       (min({'n': -pct_change, 't': ticker, 'p': pct_change}) FILTER (WHERE pct_change IS NOT NULL)).t AS top_gainer,
+       (min({'n': -pct_change, 't': ticker, 'p': pct_change}) FILTER (WHERE pct_change IS NOT NULL)).p AS top_gainer_pct,
        (min({'n': -total_volume, 't': ticker}) FILTER (WHERE total_volume IS NOT NULL)).t AS top_volume_ticker,
        -(min({'n': -total_volume, 't': ticker}) FILTER (WHERE total_volume IS NOT NULL)).n AS top_volume
 FROM tp GROUP BY sector, industry, year
