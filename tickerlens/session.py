@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of this session's own DataFrames once they are garbage collected.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (every delivery id seen, every bar's versions) lives on local disk
+    # in RocksDB instead of the executor heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
