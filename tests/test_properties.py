@@ -271,3 +271,31 @@ def test_rank_descending_matches_sql_rank(spark):
         want.append((g, y, m, rk))
     key = lambda t: repr(t)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_connected_components_on_random_graphs(spark):
+    from tickerlens.operators.similarity import connected_components
+    rnd = random.Random(11)
+    # Made-up graphs: sparse random edges over 200 nodes, plus a hub and a long path.
+    edges = [(f"V{rnd.randrange(200):03d}", f"V{rnd.randrange(200):03d}") for _ in range(150)]
+    edges += [("H000", f"V{i:03d}") for i in range(0, 200, 37)] + [(f"P{i:02d}", f"P{i + 1:02d}") for i in range(30)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for e in edges for n in e if e[0] != e[1]}
+    want = {n: find(n) for n in nodes}
+    comp = {}
+    for n in nodes:
+        comp.setdefault(want[n], []).append(n)
+    want = {n: min(comp[want[n]]) for n in nodes}
+    df = spark.createDataFrame(edges, "u string, v string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == want

@@ -96,32 +96,77 @@ def approx_similar_trend_pairs(quotes: DataFrame, tolerance: float = TOLERANCE)
     return approx_similar_pairs(materialize(exact_trend_windows(quotes)), tolerance)
 
 
-def connected_tickers(edges: DataFrame) -> DataFrame:
-    """Connected components of a ticker-to-group graph by smallest-label propagation.
-
-    ``edges`` has columns ticker and group (any comparable type).  Each round
-    gives every group the smallest label of its tickers and every ticker the
-    smallest label of its groups; labels are checkpointed to the shared
-    folder each round so the plan stays short.  It stops when no label
-    changes, so components of any size and diameter come out whole.
-    Returns ticker and cluster (the smallest ticker of its component).
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (u < v) pairs without self loops or repeats."""
+    return (edges.where(F.col("u") != F.col("v"))
+            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest of the node's closed neighbourhood."""
+    both = _both_ways(edges)
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    linked = both.join(smallest, "u").where(F.col("v") > F.col("u"))
+    return _canonical(linked.select(F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    linked = down.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    selves = smallest.select("u", F.col("m").alias("v"))
+    return _canonical(linked.unionByName(selves))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node is either a centre or a leaf with exactly one centre."""
+    centres = edges.select(F.col("u").alias("node")).distinct()
+    leaves = edges.select(F.col("v").alias("node")).distinct()
+    if centres.join(leaves, "node").limit(1).count() > 0:
+        return False
+    return edges.groupBy("v").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as columns u, v.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014),
+    which need O(log^2 n) rounds whatever the diameter, until every component
+    is a star around its smallest node.  Each round's edges are checkpointed
+    to the shared folder; the per-node minimum is a grouped aggregation, so a
+    node with a huge neighbourhood is combined map-side.  Returns node and
+    component (the smallest node of the component) for every node with an
+    edge.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("ticker", "group").distinct().checkpoint(eager=True)
-    labels = edges.select("ticker").distinct().withColumn("label", F.col("ticker")).checkpoint(eager=True)
+    current = _canonical(edges).checkpoint(eager=True)
     while True:
-        group_labels = (edges.join(labels, "ticker").groupBy("group")
-                        .agg(F.min("label").alias("glabel")))
-        proposed = (edges.join(group_labels, "group").groupBy("ticker")
-                    .agg(F.min("glabel").alias("new_label")))
-        updated = (labels.join(proposed, "ticker", "left")
-                   .select("ticker", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                           (F.col("new_label") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster")
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        if _is_star_forest(current):
+            break
+    stars = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
+    centres = current.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+    return stars.unionByName(centres)
+
+
+def connected_tickers(edges: DataFrame) -> DataFrame:
+    """Connected components of tickers linked through shared groups.
+
+    ``edges`` has columns ticker and group (any comparable type).  Each
+    group becomes a star of edges to its smallest ticker, so no pairs within
+    a group are formed.  Returns ticker and cluster (the smallest ticker of
+    its component) for every ticker in a group with another ticker.
+    """
+    pairs = edges.select("ticker", "group").distinct()
+    hubs = pairs.groupBy("group").agg(F.min("ticker").alias("hub"))
+    star = pairs.join(hubs, "group").select(F.col("ticker").alias("u"), F.col("hub").alias("v"))
+    components = connected_components(star)
+    return components.select(F.col("node").alias("ticker"), F.col("component").alias("cluster"))
 
 
 def trend_clusters(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3) -> DataFrame:
