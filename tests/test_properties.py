@@ -299,3 +299,12 @@ def test_connected_components_on_random_graphs(spark):
     df = spark.createDataFrame(edges, "u string, v string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_fast_sample_is_close_in_size(spark):
+    quotes = read_table(spark, data_dir("sf0.01"), "quotes")
+    n = quotes.count()
+    counts = {r.fraction: r["count"] for r in
+              prepare.sample_with_replacement(quotes, exact=False).groupBy("fraction").count().collect()}
+    for f in prepare.SAMPLE_FRACTIONS:
+        assert abs(counts[f] - f * n) <= 5 * math.sqrt(f * n)

@@ -146,14 +146,27 @@ def sample_size(fraction: float, n: int) -> int:
     return int(exact.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
 
 
-def sample_with_replacement(quotes: DataFrame, fractions=SAMPLE_FRACTIONS, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Seeded samples with replacement of exactly ``round(f * n)`` rows each.
-
-    Rows get dense numbers in a total order of all columns, so the draws do
-    not depend on partitioning or input order.  Each draw ``k`` of fraction
-    ``f`` picks row ``xxhash64(seed, f, k) mod n``; the draws are a
-    ``range`` joined to the numbered rows on that number.
+def sample_with_replacement(quotes: DataFrame, fractions=SAMPLE_FRACTIONS, seed: int = SAMPLE_SEED,
+                            exact: bool = True) -> DataFrame:
+    """Seeded samples with replacement, one per fraction, tagged with ``fraction``.
+
+    ``exact=True``: exactly ``round(f * n)`` rows each.  Rows get dense
+    numbers in a total order of all columns, so the draws do not depend on
+    partitioning or input order.  Each draw ``k`` of fraction ``f`` picks
+    row ``xxhash64(seed, f, k) mod n``; the draws are a ``range`` joined to
+    the numbered rows on that number.
+
+    ``exact=False``: Spark's Poisson sampler (``df.sample`` with
+    replacement), one pass with no sort or join; the size is only about
+    ``f * n`` and the rows drawn depend on the partitioning.
     """
+    if not exact:
+        parts = [quotes.select(*QUOTE_COLUMNS).sample(True, float(f), seed)
+                 .select(F.lit(float(f)).alias("fraction"), *QUOTE_COLUMNS) for f in fractions]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     spark = quotes.sparkSession
     rows = number_rows(quotes.select(*QUOTE_COLUMNS), ascending_nulls_first(QUOTE_COLUMNS), name="_k")
     n = rows.count()
