@@ -107,3 +107,23 @@ def test_quality_side_outputs(spark):
     prices = read_table(spark, d, "prices")
     clean, bad = quality.validate_prices(prices)
     assert clean.count() + bad.count() == prices.count()
+
+
+def test_feed_and_dedup_jobs_resume(spark, tmp_path):
+    d = data_dir("sf0.001")
+    runs.run_feed_job(spark, d, str(tmp_path / "feed"))
+    runs.run_feed_job(spark, d, str(tmp_path / "feed"))
+    runs.run_dedup_job(spark, d, str(tmp_path / "dedup"))
+    runs.run_dedup_job(spark, d, str(tmp_path / "dedup"))
+    stored = spark.read.parquet(str(tmp_path / "dedup" / "deliveries"))
+    assert stored.count() == read_table(spark, d, "price_deliveries").select("delivery_id").distinct().count()
+
+
+def test_continuous_feed_query_can_be_stopped(spark, tmp_path):
+    from tickerlens.streaming.feed import start_feed
+    tables, query = start_feed(spark, data_dir("sf0.001"), str(tmp_path / "live"),
+                               file_pattern="price_deliveries.parquet", processing_time="1 second")
+    query.processAllAvailable()
+    query.stop()
+    bars = feed.current_bars(read_table(spark, data_dir("sf0.001"), "price_deliveries"))
+    assert tables.current_bars().count() == bars.count()

@@ -18,6 +18,7 @@ from tickerlens.sources.sinks import sink_csv, sink_delimited, sink_json, sink_t
 from tickerlens.sources.tables import QUOTE_COLUMNS, read_table
 from tickerlens.session import materialize
 from tickerlens.streaming import deliveries as feed
+from tickerlens.streaming.feed import run_dedup, run_feed
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -103,7 +104,25 @@ def run_merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> No
     merged.write.mode("overwrite").parquet(_out(out_dir, "prices_merged"))
 
 
+def run_feed_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Stream the delivery feed into current bars and the daily, yearly and industry tables.
+
+    ``out_dir`` holds the stream's checkpoint and tables; rerunning resumes
+    where the last run stopped.
+    """
+    run_feed(spark, data_dir, out_dir, file_pattern="price_deliveries.parquet",
+             stocks=read_table(spark, data_dir, "stocks"), views=("daily", "annual", "industry"))
+
+
+def run_dedup_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Stream each new delivery once into a stored table, and failing ones into quarantine."""
+    run_dedup(spark, data_dir, out_dir, file_pattern="price_deliveries.parquet")
+    run_dedup(spark, data_dir, out_dir, file_pattern="price_deliveries.parquet", failing_only=True)
+
+
 RUNS = {
+    "feed": run_feed_job,
+    "dedup_deliveries": run_dedup_job,
     "prepare_quotes": run_prepare_quotes,
     "sample_quotes": run_sample_quotes,
     "annual": run_annual_job,

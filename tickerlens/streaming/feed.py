@@ -188,14 +188,18 @@ class FeedTables:
                                 ["sector", "industry", "year"], batch_id)
 
 
-def run_feed(spark: SparkSession, source_dir: str, work_dir: str, *, file_pattern: str | None = None,
-             stocks: DataFrame | None = None, views: Sequence[str] = (),
-             max_files_per_trigger: int | None = None, compact_every: int | None = 50) -> FeedTables:
-    """Process every delivery available now, then stop; rerun to resume from the checkpoint.
-
-    ``views`` must stay the same for a ``work_dir``.  Every ``compact_every``
-    micro-batches the tables are compacted so reads do not grow with the
-    number of batches; ``None`` turns compaction off.
+def start_feed(spark: SparkSession, source_dir: str, work_dir: str, *, file_pattern: str | None = None,
+               stocks: DataFrame | None = None, views: Sequence[str] = (),
+               max_files_per_trigger: int | None = None, compact_every: int | None = 50,
+               processing_time: str | None = None):
+    """Start the feed job and return (tables, streaming query).
+
+    With ``processing_time`` (for example ``"1 minute"``) the query keeps
+    running and picks up new delivery files at that interval; without it the
+    query processes the files available now and stops.  ``views`` must stay
+    the same for a ``work_dir``.  Every ``compact_every`` micro-batches the
+    tables are compacted so reads do not grow with the number of batches;
+    ``None`` turns compaction off.
     """
     unknown = set(views) - set(VIEWS)
     if unknown:
@@ -204,12 +208,21 @@ def run_feed(spark: SparkSession, source_dir: str, work_dir: str, *, file_patter
         raise ValueError("the annual and industry views need the stocks listing")
     tables = FeedTables(spark, work_dir, stocks, compact_every)
     stream = read_feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
-    query = (streaming_feed_state(stream).writeStream
-             .outputMode("update")
-             .foreachBatch(lambda df, bid: tables.apply_batch(df, bid, views))
-             .option("checkpointLocation", tables.checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (streaming_feed_state(stream).writeStream
+              .outputMode("update")
+              .foreachBatch(lambda df, bid: tables.apply_batch(df, bid, views))
+              .option("checkpointLocation", tables.checkpoint))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return tables, writer.start()
+
+
+def run_feed(spark: SparkSession, source_dir: str, work_dir: str, *, file_pattern: str | None = None,
+             stocks: DataFrame | None = None, views: Sequence[str] = (),
+             max_files_per_trigger: int | None = None, compact_every: int | None = 50) -> FeedTables:
+    """Process every delivery available now, then stop; rerun to resume from the checkpoint."""
+    tables, query = start_feed(spark, source_dir, work_dir, file_pattern=file_pattern, stocks=stocks,
+                               views=views, max_files_per_trigger=max_files_per_trigger,
+                               compact_every=compact_every)
     query.awaitTermination()
     return tables
 
