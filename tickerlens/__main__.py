@@ -14,8 +14,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with the market tables as Parquet")
     parser.add_argument("out_dir", help="folder for the job's outputs")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="partitions of each shuffle; about shuffled bytes / 128 MB")
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     RUNS[args.job](spark, args.data_dir, args.out_dir)
 
 

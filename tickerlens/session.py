@@ -23,10 +23,24 @@ DEFAULT_CONF = {
 }
 
 
+# On a cluster, post-shuffle partitions are sized by bytes rather than by the
+# number of cores, and the initial shuffle is wide enough for adaptive
+# execution to merge small partitions instead of spilling large ones.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tickerlens",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time and adaptive execution on."""
+    """Create or reuse a session with UTC time and adaptive execution on.
+
+    A non-local session also gets ``CLUSTER_CONF`` unless the caller set
+    those keys.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -38,6 +52,10 @@ def build_session(master: str | None = None, app_name: str = "tickerlens",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not _is_local(spark):
+        for key, value in CLUSTER_CONF.items():
+            if key not in (extra_conf or {}):
+                spark.conf.set(key, value)
     ensure_checkpoint_dir(spark)
     return spark
 
