@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions import percent_change
-from tickerlens.operators.summary import year_summary
+from tickerlens.operators.summary import first_close_agg, last_close_agg, year_summary
 
 
 def top_n_per_year(ticker_years: DataFrame, measure: str, n: int = 10) -> DataFrame:
@@ -44,15 +44,12 @@ def stock_lifetime_change(quotes: DataFrame) -> DataFrame:
     """
     s = year_summary(quotes, ["ticker"])
     per_ticker = (s.groupBy("ticker")
-                  .agg(F.min(F.when(F.col("first_close").isNotNull(),
-                                    F.struct(F.col("first_close_date").alias("d"),
-                                             F.col("first_close").alias("c")))).alias("_f"),
-                       F.max(F.when(F.col("last_close").isNotNull(),
-                                    F.struct(F.col("last_close_date").alias("d"),
-                                             F.col("last_close").alias("c")))).alias("_l"),
+                  .agg(F.min("first_close_date").alias("first_date"),
+                       F.max("last_close_date").alias("last_date"),
+                       first_close_agg("first_close_date", "first_close").alias("first_close"),
+                       last_close_agg("last_close_date", "last_close").alias("last_close"),
                        F.count(F.lit(1)).cast("int").alias("years")))
-    return (per_ticker.where(F.col("_f").isNotNull())
-            .select("ticker", F.col("_f.d").alias("first_date"), F.col("_l.d").alias("last_date"),
-                    F.col("_f.c").alias("first_close"), F.col("_l.c").alias("last_close"),
-                    percent_change(F.col("_f.c"), F.col("_l.c"), "null").alias("pct_change"),
+    return (per_ticker.where(F.col("first_close").isNotNull())
+            .select("ticker", "first_date", "last_date", "first_close", "last_close",
+                    percent_change(F.col("first_close"), F.col("last_close"), "null").alias("pct_change"),
                     "years"))

@@ -131,9 +131,7 @@ def daily_year_change(quotes: DataFrame) -> DataFrame:
     """
     dated = with_year(quotes).select("row_id", "ticker", "date", "close", "year")
     ends = (dated.groupBy("ticker", "year")
-            .agg(first_close_agg().alias("_f"), last_close_agg().alias("_l"))
-            .select("ticker", "year", F.col("_f.c").alias("year_first_close"),
-                    F.col("_l.c").alias("year_last_close")))
+            .agg(first_close_agg().alias("year_first_close"), last_close_agg().alias("year_last_close")))
     out = dated.join(ends, ["ticker", "year"], "left")
     return out.select("row_id", "ticker", "date", "close", "year", "year_first_close", "year_last_close",
                       percent_change(F.col("year_first_close"), F.col("year_last_close"), "null")

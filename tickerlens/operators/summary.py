@@ -1,37 +1,55 @@
 """The one aggregate behind every job: first and last close per ticker-year.
 
-``year_summary`` is a single grouped aggregation over daily rows.  First and
-last close are ``min``/``max`` over ``struct(date, close)``: the earliest
-date wins and, on a date that repeats with different closes, the smallest
-close is first and the largest is last.  Struct buffers make Spark plan a
-sort-based aggregate; it still runs partial aggregation before the shuffle,
-so a ticker-year holding a large share of all rows is reduced map-side
-instead of landing whole in one task.
+``year_summary`` is a single grouped aggregation over daily rows.  The first
+close is the close on the earliest date having one, the smallest if that
+date repeats with different closes; the last close is on the latest date,
+the largest on a tie.  That is ``min_by``/``max_by`` of the close over one
+fixed-width key that orders rows by date and then by close:
+``days * 2^64 + ordered_bits(close)`` as a ``decimal(38,0)``.  With only
+fixed-width buffers Spark plans a hash aggregate with whole-stage code
+generation and partial aggregation before the shuffle, so a ticker-year
+holding a large share of all rows is reduced map-side instead of landing
+whole in one task.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions import percent_change
+from tickerlens.functions import ordered_bits, percent_change
 
+_TWO_64 = decimal.Decimal(2 ** 64)
 
-def _dated_close() -> Column:
-    return F.when(F.col("close").isNotNull() & F.col("date").isNotNull(),
-                  F.struct(F.col("date").alias("d"), F.col("close").alias("c")))
 
+def date_close_key(date: Column | str = "date", close: Column | str = "close") -> Column:
+    """Fixed-width key ordering rows by date, then close; NULL without both."""
+    d = F.col(date) if isinstance(date, str) else date
+    c = F.col(close) if isinstance(close, str) else close
+    days = F.unix_date(d).cast("decimal(38,0)")
+    key = days * F.lit(_TWO_64).cast("decimal(38,0)") + ordered_bits(c).cast("decimal(38,0)")
+    return F.when(d.isNotNull() & c.isNotNull(), key)
 
-def first_close_agg() -> Column:
+
+def first_close_agg(date: Column | str = "date", close: Column | str = "close") -> Column:
     """Close on the earliest date having a non-NULL close; smallest on ties."""
-    return F.min(_dated_close())
+    return F.min_by(close, date_close_key(date, close))
 
 
-def last_close_agg() -> Column:
+def last_close_agg(date: Column | str = "date", close: Column | str = "close") -> Column:
     """Close on the latest date having a non-NULL close; largest on ties."""
-    return F.max(_dated_close())
+    return F.max_by(close, date_close_key(date, close))
+
+
+def first_close_date_agg() -> Column:
+    return F.min(F.when(F.col("close").isNotNull(), F.col("date")))
+
+
+def last_close_date_agg() -> Column:
+    return F.max(F.when(F.col("close").isNotNull(), F.col("date")))
 
 
 def with_year(quotes: DataFrame) -> DataFrame:
@@ -52,8 +70,10 @@ def year_summary(quotes: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFr
            .groupBy(*keys, "year")
            .agg(F.min("date").alias("first_date"),
                 F.max("date").alias("last_date"),
-                first_close_agg().alias("_first"),
-                last_close_agg().alias("_last"),
+                first_close_date_agg().alias("first_close_date"),
+                last_close_date_agg().alias("last_close_date"),
+                first_close_agg().alias("first_close"),
+                last_close_agg().alias("last_close"),
                 F.min("low").alias("min_low"),
                 F.max("high").alias("max_high"),
                 F.sum("volume").alias("total_volume"),
@@ -61,12 +81,8 @@ def year_summary(quotes: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFr
                 F.count("close").alias("n_closes"),
                 F.count(F.lit(1)).alias("n_quotes")))
     return agg.select(
-        *keys, "year", "first_date", "last_date",
-        F.col("_first.d").alias("first_close_date"),
-        F.col("_last.d").alias("last_close_date"),
-        F.col("_first.c").alias("first_close"),
-        F.col("_last.c").alias("last_close"),
-        "min_low", "max_high", "total_volume", "n_volumes", "n_closes", "n_quotes")
+        *keys, "year", "first_date", "last_date", "first_close_date", "last_close_date",
+        "first_close", "last_close", "min_low", "max_high", "total_volume", "n_volumes", "n_closes", "n_quotes")
 
 
 def ticker_year_summary(quotes: DataFrame) -> DataFrame:

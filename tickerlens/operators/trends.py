@@ -35,8 +35,8 @@ def trend_ticker_years(quotes: DataFrame, min_year: int = 2000, min_quotes: int
     if with_label:
         aggs.append(F.min(F.struct(F.col("date").alias("d"), F.col("name").alias("n"))).alias("_label"))
     ty = rows.withColumn("year", F.year("date")).groupBy("ticker", "year").agg(*aggs)
-    ty = ty.where((F.col("n_quotes") >= min_quotes) & (F.col("_f.c") != 0))
-    exact = percent_change(F.col("_f.c"), F.col("_l.c"), on_zero="null")
+    ty = ty.where((F.col("n_quotes") >= min_quotes) & (F.col("_f") != 0))
+    exact = percent_change(F.col("_f"), F.col("_l"), on_zero="null")
     if as_text:
         change = round_half_even_text(exact, decimals if decimals is not None else 1)
     elif decimals is None:

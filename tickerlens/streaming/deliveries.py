@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.operators.quality import bar_failures
+from tickerlens.operators.summary import last_close_agg
 
 BAR_VALUES = ["open", "close", "adj_close", "low", "high", "volume"]
 CURRENT_BAR_COLUMNS = ["ticker", "date", *BAR_VALUES, "delivery_id", "received_at", "versions"]
@@ -108,8 +109,9 @@ def latest_close_per_ticker(prices: DataFrame, bars: DataFrame) -> DataFrame:
     """Each ticker's latest date with a known close across prices and current bars."""
     candidates = merge_into_prices(prices, bars)
     latest = (candidates.where(F.col("close").isNotNull())
-              .groupBy("ticker").agg(F.max(F.struct("date", "close")).alias("_l")))
-    return latest.select("ticker", F.col("_l.date").alias("last_date"), F.col("_l.close").alias("last_close"))
+              .groupBy("ticker").agg(F.max("date").alias("last_date"),
+                                     last_close_agg().alias("last_close")))
+    return latest.select("ticker", "last_date", "last_close")
 
 
 def failing_deliveries(deliveries: DataFrame) -> DataFrame:
