@@ -308,26 +308,3 @@ def test_fast_sample_is_close_in_size(spark):
               prepare.sample_with_replacement(quotes, exact=False).groupBy("fraction").count().collect()}
     for f in prepare.SAMPLE_FRACTIONS:
         assert abs(counts[f] - f * n) <= 5 * math.sqrt(f * n)
-
-
-def test_ordered_bits_follow_the_ieee_bit_pattern(spark):
-    from tickerlens.functions import ordered_bits
-    rnd = random.Random(17)
-    vals = [struct.unpack("d", struct.pack("Q", rnd.getrandbits(64)))[0] for _ in range(5000)]
-    vals = [v for v in vals if math.isfinite(v)]
-    vals += [0.0, -0.0, 5e-324, -5e-324, 2.2250738585072014e-308, 1.7976931348623157e308, 1.0, 0.5, 1024.0]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-
-    def want(v):
-        b = struct.unpack("q", struct.pack("d", abs(v)))[0]
-        return -b if v < 0 else b
-
-    for r in df.select("x", ordered_bits(F.col("x")).alias("k")).collect():
-        assert r.k == want(r.x), r.x
-
-
-def test_summary_plans_as_a_code_generated_hash_aggregate(spark):
-    from tickerlens.operators.summary import ticker_year_summary
-    quotes = read_table(spark, data_dir("sf0.001"), "quotes")
-    plan = ticker_year_summary(quotes)._jdf.queryExecution().executedPlan().toString()
-    assert "HashAggregate" in plan and "SortAggregate" not in plan

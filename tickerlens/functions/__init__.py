@@ -1,7 +1,6 @@
 """Column expressions shared by the jobs; all are built-in Spark SQL functions."""
 
 from tickerlens.functions.numbers import (
-    ordered_bits,
     percent_change,
     plain_decimal_text,
     quote_year,
@@ -14,7 +13,6 @@ from tickerlens.functions.text import clean_listing_text, listing_category
 __all__ = [
     "clean_listing_text",
     "listing_category",
-    "ordered_bits",
     "percent_change",
     "plain_decimal_text",
     "quote_year",

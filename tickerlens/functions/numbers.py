@@ -71,31 +71,6 @@ def round_value(x: Column, decimals: int, rounding: str = "exact") -> Column:
     raise ValueError("rounding must be 'exact' or 'half_up'")
 
 
-def ordered_bits(x: Column) -> Column:
-    """An order-preserving bigint image of a double: its IEEE-754 bits, sign folded.
-
-    ``a < b`` exactly when ``ordered_bits(a) < ordered_bits(b)``, and equal
-    doubles (0.0 and -0.0 included) map to the same value, so the image can
-    stand in for the double inside a fixed-width sort key.  Spark SQL has no
-    bit-cast for doubles, so the exponent and the 52-bit mantissa are taken
-    apart with exact arithmetic: the logarithm only guesses the exponent and
-    is corrected by one step either way, and dividing by a power of two is
-    exact.  NaN and infinities give NULL.
-    """
-    ax = F.abs(x)
-    guess = F.floor(F.log2(ax)).cast("int")
-    below = guess - F.when(F.pow(F.lit(2.0), guess) > ax, 1).otherwise(0)
-    exponent = below + F.when(F.pow(F.lit(2.0), below + 1) <= ax, 1).otherwise(0)
-    mantissa = (ax / F.pow(F.lit(2.0), exponent) - F.lit(1.0)) * F.lit(float(2 ** 52))
-    normal = (exponent + 1023).cast("bigint") * F.lit(2 ** 52) + mantissa.cast("bigint")
-    subnormal = (ax / F.lit(5e-324)).cast("bigint")
-    bits = (F.when(ax == 0, F.lit(0).cast("bigint"))
-            .when(ax >= F.lit(2.2250738585072014e-308), normal)
-            .otherwise(subnormal))
-    finite = ~F.isnan(x) & (ax != F.lit(float("inf")))
-    return F.when(finite, F.when(x < 0, -bits).otherwise(bits))
-
-
 def plain_decimal_text(x: Column) -> Column:
     """Shortest decimal text that reads back to the same double, no exponent.
 
