@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.operators.trends import trend_ticker_years
+from tickerlens.session import materialize
 
 
 def change_vectors(quotes: DataFrame, min_year: int = 2000, max_year: int = 2018,
@@ -39,7 +40,7 @@ def trend_kmeans(quotes: DataFrame, k: int = 8, seed: int = 1, min_year: int = 2
     cluster.  Spark ML trains on the distributed vectors; only the
     k centres reach the driver.
     """
-    vectors = change_vectors(quotes, min_year, max_year).cache()
+    vectors = materialize(change_vectors(quotes, min_year, max_year))
     n = vectors.count()
     if n == 0:
         return vectors.select("ticker", F.lit(0).alias("cluster"), "n_years",
