@@ -308,3 +308,13 @@ def test_fast_sample_is_close_in_size(spark):
               prepare.sample_with_replacement(quotes, exact=False).groupBy("fraction").count().collect()}
     for f in prepare.SAMPLE_FRACTIONS:
         assert abs(counts[f] - f * n) <= 5 * math.sqrt(f * n)
+
+
+def test_kmeans_is_seeded_and_assigns_every_company(spark):
+    from tickerlens.operators import learning
+    quotes = read_table(spark, data_dir("sf0.1"), "quotes")
+    a = {r.ticker: (r.cluster, round(r.distance, 9)) for r in learning.trend_kmeans(quotes, k=4).collect()}
+    b = {r.ticker: (r.cluster, round(r.distance, 9)) for r in learning.trend_kmeans(quotes, k=4).collect()}
+    vectors = learning.change_vectors(quotes).count()
+    assert a == b and len(a) == vectors
+    assert all(0 <= c < 4 and d >= 0 for c, d in a.values())
