@@ -77,7 +77,9 @@ def plain_decimal_text(x: Column) -> Column:
     At least one digit follows the point: 12.5, 200.33333333333334,
     3000000000.0, 0.0001.  Spark's cast already yields the shortest digits
     but switches to E notation outside [1e-3, 1e7); those are spelled out.
-    NaN and infinities are written nan, inf and -inf.
+    NaN and infinities are written nan, inf and -inf.  On JDK 17 and older
+    the cast is not the shortest form for a few values beyond the range of
+    prices (above 1e17, and some subnormals such as 5e-324).
     """
     s = x.cast("string")
     negative = F.startswith(s, F.lit("-"))
