@@ -71,37 +71,65 @@ def round_value(x: Column, decimals: int, rounding: str = "exact") -> Column:
     raise ValueError("rounding must be 'exact' or 'half_up'")
 
 
+def _digits_and_exponent(text: Column) -> tuple[Column, Column]:
+    """Split a positive number's text ("12.5", "1.25E-8") into digits and exponent.
+
+    The value is ``0.<digits> * 10^exponent``; digits carry no leading or
+    trailing zeros.
+    """
+    pattern = r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$"
+    whole = F.regexp_extract(text, pattern, 1)
+    frac = F.regexp_extract(text, pattern, 2)
+    e = F.coalesce(F.regexp_extract(text, pattern, 4).try_cast("int"), F.lit(0))
+    raw = F.concat(whole, frac)
+    lead = F.length(raw) - F.length(F.regexp_replace(raw, "^0+", ""))
+    digits = F.regexp_replace(F.regexp_replace(raw, "^0+", ""), "0+$", "")
+    return digits, F.length(whole) + e - lead
+
+
+def _one_digit_fewer(digits: Column) -> Column:
+    """``digits`` rounded half up to one significant digit fewer (may carry into a new digit)."""
+    n = F.length(digits)
+    head = F.substring(digits, 1, 17).cast("decimal(38,0)")
+    rounded = F.round(head / F.lit(10).cast("decimal(38,0)"), 0).cast("decimal(38,0)").cast("string")
+    return F.when(n >= 2, rounded)
+
+
 def plain_decimal_text(x: Column) -> Column:
     """Shortest decimal text that reads back to the same double, no exponent.
 
     At least one digit follows the point: 12.5, 200.33333333333334,
-    3000000000.0, 0.0001.  Spark's cast already yields the shortest digits
-    but switches to E notation outside [1e-3, 1e7); those are spelled out.
-    NaN and infinities are written nan, inf and -inf.  On JDK 17 and older
-    the cast is not the shortest form for a few values beyond the range of
-    prices (above 1e17, and some subnormals such as 5e-324).
+    3000000000.0, 0.0001.  The JVM's double-to-text gives digits that read
+    back exactly but, on older JDKs, sometimes one digit more than needed
+    (2^-24 as 5.9604644775390625E-8); so the digits are also rounded to one
+    fewer, and the shorter form is kept when it still reads back to the same
+    double.  NaN and infinities are written nan, inf and -inf.
     """
     s = x.cast("string")
     negative = F.startswith(s, F.lit("-"))
     body = F.when(negative, F.substring(s, 2, 400)).otherwise(s)
-    mantissa = F.regexp_extract(body, r"^([0-9.]+)E(-?[0-9]+)$", 1)
-    exponent = F.regexp_extract(body, r"^([0-9.]+)E(-?[0-9]+)$", 2).try_cast("int")
-    raw_digits = F.regexp_replace(mantissa, r"\.", "")
-    digits = F.regexp_replace(raw_digits, r"0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    n_int = exponent + F.lit(1)
-    int_part = F.rpad(digits, F.greatest(n_int, F.length(digits)), "0").substr(F.lit(1), n_int)
-    frac_part = F.substring_index(F.concat(F.lit("."), digits), ".", -1).substr(n_int + 1, F.lit(400))
-    frac_part = F.when(frac_part == "", F.lit("0")).otherwise(frac_part)
-    big = F.concat(int_part, F.lit("."), frac_part)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - F.lit(1)), digits)
-    spelled = F.when(exponent >= 0, big).otherwise(small)
+    digits, exponent = _digits_and_exponent(body)
+    shorter = _one_digit_fewer(digits)
+    carried = F.length(shorter) > F.length(digits) - 1
+    short_digits = F.regexp_replace(shorter, "0+$", "")
+    short_exp = exponent + F.when(carried, 1).otherwise(0)
+    candidate = F.concat(F.lit("0."), short_digits, F.lit("E"), short_exp.cast("string")).try_cast("double")
+    use_short = shorter.isNotNull() & (short_digits != "") & (candidate == F.abs(x))
+    d = F.when(use_short, short_digits).otherwise(digits)
+    p = F.when(use_short, short_exp).otherwise(exponent)
+    d = F.when(d == "", F.lit("0")).otherwise(d)
+    n = F.length(d)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -p), d)
+    large = F.concat(d, F.repeat(F.lit("0"), p - n), F.lit(".0"))
+    middle = F.concat(F.substring(d, 1, p), F.lit("."), F.substring(d, p + 1, 400))
+    spelled = F.when(p <= 0, small).when(p >= n, large).otherwise(middle)
+    zero = x == 0
+    spelled = F.when(zero, F.lit("0.0")).otherwise(spelled)
     signed = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), spelled)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when(exponent.isNull(), s)
         .otherwise(signed)
     )
