@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.tables import free_name
@@ -127,29 +127,57 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def suspected_windows(documents: DataFrame, window: int = WINDOW, bits: int | None = None) -> DataFrame:
-    """Windows that may stand in several documents: doc_id and the window's hash as a long and an int, once per document."""
+    """Windows that may stand in several documents, once per document.
+
+    Columns: doc_id, the window's hash as ``window`` and ``more``, and
+    ``settled``.  A task already sees that some of its documents share a window:
+    only the smallest doc_id among them stays open (``settled`` 0) and must
+    be compared with other tasks' documents; the others are copies for
+    certain (``settled`` above 0).  So however many documents hold a window, few of
+    its rows have to meet.
+    """
     spark, sketch = documents.sparkSession, repeated_anchors(documents, window, bits)
     shift = np.uint64(64 - int(np.log2(len(sketch) * 8)))
     shared = spark.sparkContext.broadcast(sketch)
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
+    def suspects(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        first, hashes = words.ngrams(window)
+        cell = _anchors(words, window)[first] >> shift
+        kept = (shared.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 > 0
+        first = first[kept]
+        more = run_hashes(mix(words.hashes + SECOND), first, window) >> np.uint64(32)
+        return words.text_of(first), hashes[kept], more.astype(np.uint32)
+
+    def compared(ids: list[pa.Array], found: list[tuple]) -> pa.RecordBatch:
+        names = pa.concat_arrays(ids)
+        rank = np.unique(names.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+        text, hashes, more = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((rank[text], more, hashes))
+        text, hashes, more = text[order], hashes[order], more[order]
+        same = np.zeros(len(text), bool)
+        same[1:] = (hashes[1:] == hashes[:-1]) & (more[1:] == more[:-1])
+        owner = np.flatnonzero(~same)[np.cumsum(~same) - 1] if len(text) else text
+        again = same.copy()
+        again[1:] &= rank[text[1:]] == rank[text[:-1]]
+        settled = np.where(rank[text] > rank[text[owner]], rank[text], 0)[~again].astype(np.int32)
+        return pa.RecordBatch.from_arrays([names.take(pa.array(text[~again])), pa.array(hashes[~again].view(np.int64)), pa.array(more[~again].view(np.int32)), pa.array(settled)], names=["doc_id", "window", "more", "settled"])
+
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        ids, found, texts, size = [], [], 0, 0
         for batch in batches:
-            ids = batch.column(0)
             for at, run in in_chunks(batch.column(1).to_pylist()):
-                words = Words(run)
-                first, hashes = words.ngrams(window)
-                cell = _anchors(words, window)[first] >> shift
-                kept = (bits[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 > 0
-                first, hashes = first[kept], hashes[kept]
-                text, more = words.text_of(first), run_hashes(mix(words.hashes + SECOND), first, window) >> np.uint64(32)
-                order = np.lexsort((hashes, text))
-                same = (text[order][1:] == text[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
-                once = order[np.r_[True, ~same][: len(order)]]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at + text[once])), pa.array(hashes[once].view(np.int64)), pa.array(more[once].astype(np.uint32).view(np.int32))], names=["doc_id", "window", "more"])
+                text, hashes, more = suspects(Words(run))
+                ids.append(batch.column(0).slice(at, len(run)))
+                found.append((text + texts, hashes, more))
+                texts, size = texts + len(run), size + len(text)
+                if size >= FLUSH // 4:
+                    yield compared(ids, found)
+                    ids, found, texts, size = [], [], 0, 0
+        if size:
+            yield compared(ids, found)
 
-    return documents.select("doc_id", "text").mapInArrow(look, f"doc_id {id_type}, window long, more int")
+    return documents.select("doc_id", "text").mapInArrow(look, f"doc_id {id_type}, window long, more int, settled int")
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, bits: int | None = None) -> DataFrame:
@@ -165,9 +193,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, bits: i
     """
     known = documents.where("doc_id is not null")
     windows = suspected_windows(known, window, bits)
-    owners = (windows.groupBy("window", "more").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").select("window", "more", "owner"))
-    copied = windows.join(owners, ["window", "more"]).where("doc_id > owner")
+    together = Window.partitionBy("window", "more", "settled")
+    copied = windows.withColumn("owner", F.min("doc_id").over(together)).where("settled > 0 or doc_id > owner")
     key, cut = free_name(documents, "cut_id"), free_name(documents, "cut_windows")
     lists = copied.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("window").alias(cut))
 
