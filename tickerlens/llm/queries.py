@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import decontaminate, mixing, simhash, substrings, toxicity
+from tickerlens.llm import decontaminate, importance, main_text, mixing, simhash, substrings, tokens, topk, toxicity
 
 #: Wanted share of tokens per labelled domain.
 DOMAIN_TARGETS = {"clean": 0.95, "junk": 0.05, "toxic": 0.0}
@@ -57,3 +59,28 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document for the wanted mix of clean, junk and toxic text."""
     return mixing.mix_domains(table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_TARGETS)
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled good and not toxic, eight in ten."""
+    good = table(spark, folder, "labels").where("quality > 0 and not coalesce(toxic, 0) > 0").select("doc_id")
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return importance.resample(documents, documents.join(good, "doc_id"), 0.8)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page: page_id, url, text and its length in characters."""
+    found = main_text.main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and whether they pass 2048: doc_id, n_bytes, n_tokens and over_limit."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = tokens.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), path, 2048)
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others: query_id, rank, vec_id and score."""
+    return topk.top_matches(table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
