@@ -35,7 +35,7 @@ class Settings:
     hidden: int = 8             # states of the recurrent layer in each direction
     min_rows: int = 5           # a feature counts only if this many labelled texts hold it
     min_z: float = 4.5          # and if its share differs this clearly between the classes
-    epochs: int = 8
+    steps: int = 320        # training steps in all
     batch: int = 192            # windows in a training step
     rounds: int = 2             # times that each text's most toxic window is chosen anew
     seed: int = 7
@@ -280,7 +280,7 @@ def fit(texts: list[str], toxic: np.ndarray, settings: Settings | None = None) -
         truth = np.array(truth, np.float32)
         parts = [(_features([examples[i] for i in part]), truth[part])
                  for part in np.array_split(rng.permutation(len(truth)), -(-len(truth) // settings.batch))]
-        for _ in range(settings.epochs // settings.rounds):
+        while parts and steps < settings.steps * (choice + 1) // settings.rounds:
             for k in rng.permutation(len(parts)):
                 steps += 1
                 _step(model, *parts[k], moments, steps)
