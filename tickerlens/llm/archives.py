@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,38 +49,41 @@ def split_http(body: bytes) -> tuple[bytes, bytes]:
     return body[: at + size], body[at + size :]
 
 
-def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def arc_records(file: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and body of each record after the file's own description.
 
     Raises ValueError where a header line or a length does not hold, since
     everything after it would be guesswork.
     """
     at, fields = 0, None
-    while at < len(data):
-        if data[at : at + 1] in (b"\n", b"\r"):
-            at += 1
+    while line := file.readline():
+        start, at = at, at + len(line)
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        if not text:
             continue
-        end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
-        parts = line.split(" ")
-        if not parts[-1].isdigit() or end < 0 or end + 1 + int(parts[-1]) > len(data):
-            raise ValueError(f"no ARC record at byte {at}: {line[:80]!r}")
-        start, stop = end + 1, end + 1 + int(parts[-1])
-        body = data[start:stop]
+        parts = text.split(" ")
+        size = int(parts[-1]) if parts[-1].isdigit() else -1
+        body = file.read(size) if size >= 0 else b""
+        if len(body) != size:
+            raise ValueError(f"no ARC record at byte {start}: {text[:80]!r}")
+        at += size
         if fields is None:
             version = body.split(b" ", 1)[0].decode("ascii", "replace")
-            if not line.startswith("filedesc:") or version not in ARC_FIELDS:
-                raise ValueError(f"not an ARC file of a known version: {line[:80]!r}")
+            if not text.startswith("filedesc:") or version not in ARC_FIELDS:
+                raise ValueError(f"not an ARC file of a known version: {text[:80]!r}")
             fields = ARC_FIELDS[version]
         elif len(parts) != len(fields):
-            raise ValueError(f"{len(parts)} header fields instead of {len(fields)} at byte {at}")
+            raise ValueError(f"{len(parts)} header fields instead of {len(fields)} at byte {start}")
         else:
-            yield at, dict(zip(fields, parts)), body
-        at = stop
+            yield start, dict(zip(fields, parts)), body
 
 
-def _unpacked(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+def _opened(data: pa.Scalar) -> BinaryIO:
+    """A plain or gzipped file as a stream, so that its records need not be in memory together."""
+    file = io.BytesIO(data.as_py())
+    packed = file.read(2) == b"\x1f\x8b"
+    file.seek(0)
+    return io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 20) if packed else file
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -86,14 +91,14 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``RECORDS``.  A record fetched by HTTP is a response, any other a
     resource.  The identifier follows from the file's name and the offset, so
-    a task that runs again makes the same.  A file is held in memory as a whole.
+    a task that runs again makes the same.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows, size = [], 0
-                for at, fields, body in arc_records(_unpacked(data.as_py())):
+                for at, fields, body in arc_records(_opened(data)):
                     head, payload = split_http(body)
                     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>"
                     rows.append((record_id, "response" if head else "resource", warc_date(fields["Archive-date"]), fields["URL"],
@@ -147,18 +152,18 @@ def write_warc(records: DataFrame, path: str) -> None:
     records.select(F.concat(head, block).alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
-def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers, by lower-case name, and block of each record; raises ValueError where a length does not hold."""
-    at = 0
-    while at < len(data):
-        end = data.find(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        headers = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-        stop = end + 4 + int(headers.get("content-length", "-1"))
-        if end < 0 or not lines[0].startswith("WARC/") or stop < end + 4 or data[stop : stop + 4] != b"\r\n\r\n":
-            raise ValueError(f"no WARC record at byte {at}")
-        yield headers, data[end + 4 : stop]
-        at = stop + 4
+    while version := file.readline():
+        headers = {}
+        while line := file.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.lower()] = value.strip()
+        size = int(headers.get("content-length", "-1"))
+        block = file.read(size) if size >= 0 else b""
+        if not version.startswith(b"WARC/") or len(block) != size or file.read(4) != b"\r\n\r\n":
+            raise ValueError(f"damaged WARC record: {version[:20]!r}, {headers.get('warc-record-id')}")
+        yield headers, block
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -175,7 +180,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         for batch in batches:
             for data in batch.column(0):
                 rows, size = [], 0
-                for headers, block in warc_records(_unpacked(data.as_py())):
+                for headers, block in warc_records(_opened(data)):
                     head, payload = split_http(block)
                     declared, revisit = headers.get("warc-payload-digest", "").removeprefix("sha1:"), headers["warc-type"] == "revisit"
                     found = declared if revisit else digest(payload)

@@ -38,6 +38,7 @@ AROUND_WORDS = {
     "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "blockquote", "center"}
+SPREAD = 32  # tasks that the pages of one host are dealt to when they meet its winning path
 HOLDS = 0.7  # share of its parent's text with which a container is preferred to the parent
 
 
@@ -170,6 +171,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     named = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     votes = (pages.select(named.alias(host), proposals("html").alias("p")).where("p.path is not null")
              .groupBy(host, F.col("p.path").alias(path)).agg(F.count("*").alias("pages"), F.sum("p.length").alias("length")))
-    winners = votes.groupBy(host).agg(F.max_by(path, F.struct("pages", "length", path)).alias(path))
+    dealt = free_name(pages, "page_deal")
+    winners = (votes.groupBy(host).agg(F.max_by(path, F.struct("pages", "length", path)).alias(path))
+               .withColumn(dealt, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
     others = [c for c in pages.columns if c.lower() != "text"]
-    return pages.withColumn(host, named).join(winners, host, "left").withColumn("text", texts("html", path)).select(*others, "text")
+    named_pages = pages.withColumn(host, named).withColumn(dealt, F.pmod(F.xxhash64("url", "html"), F.lit(SPREAD)).cast("int"))
+    return named_pages.join(winners, [host, dealt], "left").withColumn("text", texts("html", path)).select(*others, "text")
