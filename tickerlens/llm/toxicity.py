@@ -142,6 +142,12 @@ class ToxicityModel:
 
     # -- texts ------------------------------------------------------------
 
+    def _known(self, features: tuple) -> tuple:
+        """The features without the n-grams that have no vector."""
+        *others, gram, owner = features
+        known = self.slots[1][gram] > 0
+        return *others, gram[known], owner[known]
+
     def _vectors(self, features: tuple) -> np.ndarray:
         """The input vector of each distinct word."""
         _, _, word, gram, owner = features
@@ -203,16 +209,12 @@ class ToxicityModel:
         return scores
 
 
-def _choose_features(word_rows: np.ndarray, toxic: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+def _choose_features(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """Buckets whose share of texts differs clearly between the classes, and their log-odds.
 
-    ``word_rows`` has a (row, bucket) pair, as row * BUCKETS + bucket, for each text and bucket in it.
+    ``bad`` and ``good`` count the texts of each class in which a bucket occurs.
     """
-    row, bucket = np.divmod(np.unique(word_rows), BUCKETS)
-    bad = np.bincount(bucket[toxic[row]], minlength=BUCKETS).astype(float)
-    good = np.bincount(bucket[~toxic[row]], minlength=BUCKETS).astype(float)
-    n_bad, n_good = toxic.sum(), (~toxic).sum()
-    share = (bad + good) / len(toxic)
+    share = (bad + good) / (n_bad + n_good)
     z = (bad / n_bad - good / n_good) / np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_bad + 1 / n_good))
     kept = np.flatnonzero((bad + good >= settings.min_rows) & (np.abs(z) >= settings.min_z))
     odds = np.log((bad[kept] + 0.5) / (n_bad + 1)) - np.log((good[kept] + 0.5) / (n_good + 1))
@@ -228,20 +230,26 @@ def fit(texts: list[str], toxic: np.ndarray, settings: Settings | None = None) -
         return model
     rng = np.random.default_rng(settings.seed)
     runs = list(in_chunks(t.lower() for t in texts))
-    pairs: list[list[np.ndarray]] = [[], []]
+    held = np.zeros((2, 2, BUCKETS))  # texts by kind of feature, class and bucket
+
+    def count(kind: int, row: np.ndarray, bucket: np.ndarray) -> None:
+        row, bucket = np.divmod(np.unique(row * BUCKETS + bucket), BUCKETS)
+        for label in (0, 1):
+            held[kind, label] += np.bincount(bucket[toxic[row] == label], minlength=BUCKETS)
+
     for at, run in runs:
         words, which, word, gram, owner = _features(run)
         row = at + words.text_of(np.arange(len(which)))
-        pairs[0].append(np.unique(row * BUCKETS + word[which]))
+        count(0, row, word[which])
         seen = np.unique(row * len(word) + which) if len(word) else np.zeros(0, np.int64)
         row, distinct = np.divmod(seen, max(len(word), 1))
         from_, to = np.searchsorted(owner, distinct), np.searchsorted(owner, distinct, side="right")
         many = to - from_
         at_gram = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(from_, many)
-        pairs[1].append(np.unique(np.repeat(row, many) * BUCKETS + gram[at_gram]))
+        count(1, np.repeat(row, many), gram[at_gram])
     w, width, hidden = model.weights, settings.width, settings.hidden
     for k in (0, 1):
-        kept, odds = _choose_features(np.concatenate(pairs[k]), toxic, settings)
+        kept, odds = _choose_features(held[k, 1], held[k, 0], int(toxic.sum()), int((~toxic).sum()), settings)
         slots = np.zeros(BUCKETS, np.int32)
         slots[kept] = np.arange(1, len(kept) + 1)
         model.slots.append(slots)
@@ -278,7 +286,7 @@ def fit(texts: list[str], toxic: np.ndarray, settings: Settings | None = None) -
                 truth.append(toxic[at + text[i]])
         examples = _spell_out(chosen)
         truth = np.array(truth, np.float32)
-        parts = [(_features([examples[i] for i in part]), truth[part])
+        parts = [(model._known(_features([examples[i] for i in part])), truth[part])
                  for part in np.array_split(rng.permutation(len(truth)), -(-len(truth) // settings.batch))]
         while parts and steps < settings.steps * (choice + 1) // settings.rounds:
             for k in rng.permutation(len(parts)):
