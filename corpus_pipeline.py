@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def weigh_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sampling rate per document for the wanted mix of domains."""
-    return mixing.mix_domains(docs, queries.labelled_domains(spark, sf_dir), queries.DOMAIN_TARGETS)
+    return mixing.mix_domains(docs, queries.domain_model(spark, sf_dir), queries.DOMAIN_TARGETS)
 
 
 STAGES = [

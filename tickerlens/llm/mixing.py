@@ -15,11 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.tables import stored
+from tickerlens.llm.tables import drawn_labels, stored
 from tickerlens.llm.words import BETWEEN_LETTERS, Words, in_chunks
 
 BUCKETS = 1 << 16
-MAX_ROWS, MAX_BYTES = 10_000, 32_000  # labelled texts to train on, and the longest used for it
+MAX_ROWS, MAX_BYTES = 5000, 32_000  # labelled texts to train on, and the longest used for it
 STEPS = 60  # at most; descent ends when a step no longer changes the mix
 
 
@@ -75,11 +75,16 @@ class DomainModel:
         return out, counts
 
 
-def train_domains(labelled: DataFrame) -> DomainModel:
-    """Train on columns text and domain; at most ``MAX_ROWS`` rows of up to ``MAX_BYTES`` bytes, drawn by a hash of the text."""
-    rows = (labelled.where(F.col("domain").isNotNull() & (F.octet_length("text") <= MAX_BYTES)).select("text", "domain")
-            .orderBy(F.xxhash64("text"), "text", "domain").limit(MAX_ROWS).toPandas())
-    return DomainModel(rows["text"].tolist(), rows["domain"].astype(str).tolist())
+def train_domains(documents: DataFrame, labels: DataFrame) -> DomainModel:
+    """Train on ``documents`` (doc_id, text) and ``labels`` (doc_id, domain).
+
+    Rows with a null among these are left out.  At most ``MAX_ROWS`` labels
+    count, and of their texts those up to ``MAX_BYTES`` bytes.
+    """
+    known = labels.where("domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
+    texts = documents.where(F.octet_length("text") <= MAX_BYTES).select("doc_id", "text")
+    rows = texts.join(drawn_labels(known, MAX_ROWS), "doc_id").select("text", "domain").toPandas().sort_values(["text", "domain"])
+    return DomainModel(rows["text"].tolist(), rows["domain"].tolist())
 
 
 def _rates(posterior: np.ndarray, pulls: list[np.ndarray]) -> np.ndarray:
@@ -135,7 +140,7 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float],
     return pulls
 
 
-def mix_domains(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_domains(documents: DataFrame, model: DomainModel, targets: dict[str, float]) -> DataFrame:
     """One row per document: doc_id, n_tokens, domain probabilities and its sampling rate.
 
     ``targets`` gives each domain's wanted share of the expected tokens, whose
@@ -146,7 +151,6 @@ def mix_domains(documents: DataFrame, labelled: DataFrame, targets: dict[str, fl
     tokens; their probabilities are the domains' shares of the labelled rows.
     Every rate is 1 if there are no labelled rows or no wanted domain.
     """
-    model = train_domains(labelled)
     width = len(model.domains)
 
     @F.pandas_udf("tokens long, posterior array<double>")

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm import decontaminate, importance, main_text, mixing, simhash, substrings, tokens, topk, toxicity
+from tickerlens.llm.tables import drawn_labels
 
 #: Wanted share of tokens per labelled domain.
 DOMAIN_TARGETS = {"clean": 0.95, "junk": 0.05, "toxic": 0.0}
+#: Labelled documents that stand for the target text.
+TARGET_ROWS = 50_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,23 +52,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
-def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled texts with their domain: toxic, else clean or junk by quality."""
+def domain_model(spark: SparkSession, folder: str) -> mixing.DomainModel:
+    """Trained on the labels table: a text is toxic, or else clean or junk by its quality."""
     labels = table(spark, folder, "labels").select(
         "doc_id", F.when(F.col("toxic") > 0, "toxic").when(F.col("quality") > 0, "clean").when(F.col("quality") == 0, "junk").alias("domain"))
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    return mixing.train_domains(table(spark, folder, "documents"), labels)
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document for the wanted mix of clean, junk and toxic text."""
-    return mixing.mix_domains(table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_TARGETS)
+    return mixing.mix_domains(table(spark, folder, "documents"), domain_model(spark, folder), DOMAIN_TARGETS)
 
 
 def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good and not toxic, eight in ten."""
-    good = table(spark, folder, "labels").where("quality > 0 and not coalesce(toxic, 0) > 0").select("doc_id")
+    good = table(spark, folder, "labels").where("quality > 0 and not coalesce(toxic, 0) > 0").select("doc_id").distinct()
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    return importance.resample(documents, documents.join(good, "doc_id"), 0.8)
+    return importance.resample(documents, documents.join(drawn_labels(good, TARGET_ROWS), "doc_id", "left_semi"), 0.8)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerlens.session import checkpoint_root
 
@@ -28,3 +29,9 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def drawn_labels(labels: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of a label table, drawn by a hash of doc_id and marked for broadcast, since their number is bounded."""
+    rows = labels.where("doc_id is not null")
+    return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(most))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.llm.tables import drawn_labels
 from tickerlens.llm.words import BETWEEN_LETTERS, Words, byte_hashes, in_chunks
 
 BUCKETS = 1 << 20
@@ -333,13 +334,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings |
 
     ``documents`` has doc_id and text, ``labels`` has doc_id and toxic; rows
     with a null among these are left out.  At most ``settings.max_rows``
-    documents are used, drawn by a hash of their text.
+    labels are used, so only that many texts leave the executors.
     """
     settings = settings or Settings()
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = documents.where(F.octet_length("text") <= settings.max_bytes).select("doc_id", "text")
-    sample = (texts.join(known, "doc_id").select("text", "toxic")
-              .orderBy(F.xxhash64("text"), "text", "toxic").limit(settings.max_rows).toPandas())
+    sample = texts.join(drawn_labels(known, settings.max_rows), "doc_id").select("text", "toxic").toPandas()
+    sample = sample.sort_values(["text", "toxic"])  # the order of rows is chance; training should not be
     return fit(sample["text"].tolist(), sample["toxic"].to_numpy() > 0, settings)
 
 
