@@ -67,7 +67,7 @@ def test_sql_over_the_quotes_view(spark):
 def test_text_variants(spark):
     q = _quotes(spark)
     tab = annual.stock_report_text(q, style="tab").first().value
-    assert tab.startswith("('") and "\t(" in tab
+    assert tab.startswith("('") and "\t(" in tab and tab.split("\t")[1].count(", ") == 7
     labelled = industry.industry_report_text(industry.industry_report(q), style="labelled").first().value
     assert labelled.startswith("Sector: ")
     by_name = trends.trend_report_text(trends.trend_groups_by_name(read_table(spark, data_dir("sf0.1"), "quotes")),

@@ -250,8 +250,7 @@ def test_numbering_splits_a_large_group_of_copies(spark):
     # One made-up row copied 50 times among a few distinct rows; chunks of 7 force the spread path.
     rows = [("HOT", 1)] * 50 + [("A", 1), ("B", 2), ("HOT", 0), ("Z", None)]
     df = spark.createDataFrame(rows, "t string, v int").repartition(3)
-    out = numbering.number_rows(df, numbering.ascending_nulls_first(["t", "v"]), name="n", start=1,
-                                chunk_rows=7).collect()
+    out = numbering.number_rows(df, numbering.ascending_nulls_first(["t", "v"]), name="n", start=1).collect()
     assert sorted(r.n for r in out) == list(range(1, len(rows) + 1))
     by_n = [(r.t, r.v) for r in sorted(out, key=lambda r: r.n)]
     assert by_n == [("A", 1), ("B", 2), ("HOT", 0)] + [("HOT", 1)] * 50 + [("Z", None)]

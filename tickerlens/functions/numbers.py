@@ -11,6 +11,8 @@ the same digits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,27 +107,21 @@ def plain_decimal_text(x: Column) -> Column:
     fewer, and the shorter form is kept when it still reads back to the same
     double.  NaN and infinities are written nan, inf and -inf.
     """
+    return _let(x, _spelled_out)
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _spelled_out(x: Column) -> Column:
     s = x.cast("string")
     negative = F.startswith(s, F.lit("-"))
-    body = F.when(negative, F.substring(s, 2, 400)).otherwise(s)
-    digits, exponent = _digits_and_exponent(body)
-    shorter = _one_digit_fewer(digits)
-    carried = F.length(shorter) > F.length(digits) - 1
-    short_digits = F.regexp_replace(shorter, "0+$", "")
-    short_exp = exponent + F.when(carried, 1).otherwise(0)
-    candidate = F.concat(F.lit("0."), short_digits, F.lit("E"), short_exp.cast("string")).try_cast("double")
-    use_short = shorter.isNotNull() & (short_digits != "") & (candidate == F.abs(x))
-    d = F.when(use_short, short_digits).otherwise(digits)
-    p = F.when(use_short, short_exp).otherwise(exponent)
-    d = F.when(d == "", F.lit("0")).otherwise(d)
-    n = F.length(d)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -p), d)
-    large = F.concat(d, F.repeat(F.lit("0"), p - n), F.lit(".0"))
-    middle = F.concat(F.substring(d, 1, p), F.lit("."), F.substring(d, p + 1, 400))
-    spelled = F.when(p <= 0, small).when(p >= n, large).otherwise(middle)
-    zero = x == 0
-    spelled = F.when(zero, F.lit("0.0")).otherwise(spelled)
-    signed = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), spelled)
+    digits, exponent = _digits_and_exponent(F.when(negative, F.substring(s, 2, 400)).otherwise(s))
+    finite = _let(F.struct(digits.alias("digits"), exponent.alias("exponent")),
+                  lambda t: _let(_one_digit_fewer(t["digits"]), lambda shorter: _let(_shortest(x, t, shorter), _placed)))
+    signed = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), F.when(x == 0, F.lit("0.0")).otherwise(finite))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
@@ -133,3 +129,22 @@ def plain_decimal_text(x: Column) -> Column:
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
         .otherwise(signed)
     )
+
+
+def _shortest(x: Column, t: Column, shorter: Column) -> Column:
+    """Digits and exponent: with one digit fewer if that still reads back to ``x``."""
+    digits = F.regexp_replace(shorter, "0+$", "")
+    exponent = t["exponent"] + F.when(F.length(shorter) > F.length(t["digits"]) - 1, 1).otherwise(0)
+    candidate = F.concat(F.lit("0."), digits, F.lit("E"), exponent.cast("string")).try_cast("double")
+    good = shorter.isNotNull() & (digits != "") & (candidate == F.abs(x))
+    return F.when(good, F.struct(digits.alias("d"), exponent.alias("p"))).otherwise(
+        F.struct(F.when(t["digits"] == "", F.lit("0")).otherwise(t["digits"]).alias("d"), t["exponent"].alias("p")))
+
+
+def _placed(t: Column) -> Column:
+    """The digits with their decimal point."""
+    d, p, n = t["d"], t["p"], F.length(t["d"])
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -p), d)
+    large = F.concat(d, F.repeat(F.lit("0"), p - n), F.lit(".0"))
+    middle = F.concat(F.substring(d, 1, p), F.lit("."), F.substring(d, p + 1, 400))
+    return F.when(p <= 0, small).when(p >= n, large).otherwise(middle)

@@ -7,30 +7,16 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators.summary import with_year
 
-# Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
-# Estimates below this are recounted exactly; a true count under 100 cannot
-# reach it at the sketch's error, so small groups always come out exact.
-EXACT_BELOW = 200
+# Sketches hold up to 2**14 tickers, so smaller groups are counted exactly and
+# larger ones with a relative standard deviation of about 0.8%.
+SKETCH_BITS = 14
 
 
 def approx_tickers_per_sector_year(quotes: DataFrame) -> DataFrame:
-    """Distinct tickers per (sector, year): a sketch for large groups, exact for small ones.
-
-    The HyperLogLog++ estimate runs with partial aggregation in one pass;
-    only rows of groups whose estimate is small are counted again exactly.
-    """
-    dated = with_year(quotes).select("sector", "year", "ticker")
-    est = dated.groupBy("sector", "year").agg(
-        F.approx_count_distinct("ticker", SKETCH_RSD).alias("estimate"))
-    small = est.where(F.col("estimate") < EXACT_BELOW).select(
-        F.col("sector").alias("_s"), F.col("year").alias("_y"))
-    small_rows = dated.join(small, dated["sector"].eqNullSafe(small["_s"]) & (dated["year"] == small["_y"]),
-                            "left_semi")
-    exact = small_rows.groupBy("sector", "year").agg(F.count_distinct("ticker").alias("exact"))
-    joined = est.join(exact, est["sector"].eqNullSafe(exact["sector"]) & (est["year"] == exact["year"]), "left")
-    return joined.select(est["sector"], est["year"],
-                         F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("tickers"))
+    """Distinct tickers per (sector, year) from one theta sketch per group, in one pass."""
+    sketch = F.theta_sketch_agg("ticker", SKETCH_BITS)
+    return (with_year(quotes).groupBy("sector", "year")
+            .agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("tickers")))
 
 
 def approx_close_quantiles(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:

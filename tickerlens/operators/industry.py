@@ -161,10 +161,10 @@ def industry_year_counts(quotes: DataFrame) -> DataFrame:
     """Per (sector, industry, year): distinct tickers, quote rows and distinct row ids."""
     return (quotes.where(F.col("date").isNotNull())
             .withColumn("year", F.year("date"))
+            .groupBy("sector", "industry", "year", "ticker", "row_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("sector", "industry", "year", "ticker").agg(F.sum("n").alias("n"), F.count("row_id").alias("rows"))
             .groupBy("sector", "industry", "year")
-            .agg(F.count_distinct("ticker").alias("tickers"),
-                 F.count(F.lit(1)).alias("quotes"),
-                 F.count_distinct("row_id").alias("distinct_rows")))
+            .agg(F.count("ticker").alias("tickers"), F.sum("n").alias("quotes"), F.sum("rows").alias("distinct_rows")))
 
 
 def industry_report_text(report: DataFrame, style: str = "tab") -> DataFrame:

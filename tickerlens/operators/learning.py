@@ -11,28 +11,26 @@ from tickerlens.operators.trends import trend_ticker_years
 from tickerlens.session import materialize
 
 
-def change_vectors(quotes: DataFrame, min_year: int = 2000, max_year: int = 2018,
-                   min_quotes: int = 3, min_years: int = 3) -> DataFrame:
-    """Per ticker: a vector of yearly log returns for ``min_year``..``max_year``.
+def change_vectors(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3) -> DataFrame:
+    """Per ticker: a vector of yearly log returns from ``min_year`` to the last year of any ticker.
 
     A year without a kept change counts as no change.  Log returns keep one
     very large yearly gain from dominating the distance; a year ending at or
     below zero is floored at a 99.99% loss.
     """
-    ty = trend_ticker_years(quotes, min_year, min_quotes, decimals=None)
-    ty = ty.where(F.col("year") <= max_year).withColumn(
+    ty = materialize(trend_ticker_years(quotes, min_year, min_quotes, decimals=None))
+    max_year = ty.agg(F.max("year")).first()[0] or min_year
+    ty = ty.withColumn(
         "ret", F.log1p(F.greatest(F.col("change") / 100.0, F.lit(-0.9999))))
     per_ticker = (ty.groupBy("ticker")
                   .agg(F.map_from_entries(F.collect_list(F.struct("year", "ret"))).alias("_m"),
-                       F.count(F.lit(1)).cast("int").alias("n_years"))
-                  .where(F.col("n_years") >= min_years))
+                       F.count(F.lit(1)).cast("int").alias("n_years")))
     years = F.sequence(F.lit(min_year), F.lit(max_year))
     dense = F.transform(years, lambda y: F.coalesce(F.element_at(F.col("_m"), y), F.lit(0.0)))
     return per_ticker.select("ticker", "n_years", array_to_vector(dense).alias("features"))
 
 
-def trend_kmeans(quotes: DataFrame, k: int = 8, seed: int = 1, min_year: int = 2000,
-                 max_year: int = 2018) -> DataFrame:
+def trend_kmeans(quotes: DataFrame, k: int = 8, seed: int = 1, min_year: int = 2000) -> DataFrame:
     """Cluster companies with k-means on their yearly return vectors.
 
     Returns ticker, cluster, n_years and distance (Euclidean distance to the
@@ -40,12 +38,10 @@ def trend_kmeans(quotes: DataFrame, k: int = 8, seed: int = 1, min_year: int = 2
     cluster.  Spark ML trains on the distributed vectors; only the
     k centres reach the driver.
     """
-    vectors = materialize(change_vectors(quotes, min_year, max_year))
-    n = vectors.count()
-    if n == 0:
+    vectors = materialize(change_vectors(quotes, min_year))
+    if vectors.isEmpty():
         return vectors.select("ticker", F.lit(0).alias("cluster"), "n_years",
                               F.lit(0.0).alias("distance")).limit(0)
-    k = max(1, min(k, n))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     centres = model.clusterCenters()
     centre_arrays = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])

@@ -1,78 +1,49 @@
 """Dense, gap-free row numbers in a total order, computed without one big task.
 
-A global ``row_number()`` window would pull every row into one partition,
-and a plain range sort cannot split a large group of identical rows.  So:
-
-1. identical rows are first counted (a grouped aggregation that combines
-   copies on the map side), so a group of copies becomes one row with its
-   number of copies;
-2. the distinct rows are range-sorted and checkpointed to the shared
-   checkpoint folder, which fixes partitions and their order even if an
-   executor is lost and work is redone;
-3. every distinct row gets the start of its number range: the copies in
-   earlier partitions (one total per partition reaches the driver) plus
-   the copies before it in its own partition (a running sum over a window
-   that never spans more than one sorted partition);
-4. copies are generated back in chunks of at most ``chunk_rows`` numbers;
-   when some row has more copies than that, the chunks are spread over all
-   tasks before they are expanded.
+A global ``row_number()`` window would pull every row into one partition.
+Instead the rows are range-sorted once and checkpointed to the shared folder,
+which fixes partitions and their order even if an executor is lost.  A row's
+number is then its place in its partition plus the rows of all partitions
+before it.  The row's id of arrival is the last sort column, so even a huge
+group of identical rows is split between partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
-CHUNK_ROWS = 1 << 20
 
 
 def ascending_nulls_first(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                start: int = 0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number", start: int = 0) -> DataFrame:
     """Add ``name`` = ``start`` .. ``start + n - 1`` following ``order``.
 
     ``order`` must decide between any two rows that differ (list every
-    column); rows equal in all columns take their numbers in any order.
+    column); rows equal in all columns take their numbers in any order.  The
+    result's partitions follow one another in that order, so files written
+    from it are sorted too.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    cols = list(df.columns)
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    sorted_rows = copies.orderBy(*order).checkpoint(eager=True)
+    arrival = df.withColumn("_arrival", F.monotonically_increasing_id())
+    sorted_rows = arrival.orderBy(*order, "_arrival").drop("_arrival").checkpoint(eager=True)
     pid = F.spark_partition_id()
-    totals = sorted_rows.groupBy(pid.alias("_pid")).agg(
-        F.sum("_copies").alias("_total"), F.max("_copies").alias("_most")).collect()
-    offsets, running, most = [], start, 0
-    for row in sorted(totals, key=lambda r: r["_pid"]):
+    offsets, running = [], start
+    for row in sorted(sorted_rows.groupBy(pid.alias("_pid")).count().collect(), key=lambda r: r["_pid"]):
         offsets.append((row["_pid"], running))
-        running += row["_total"]
-        most = max(most, row["_most"])
+        running += row["count"]
     offsets_df = spark.createDataFrame(offsets or [(0, start)], "_pid int, _offset bigint")
-    positioned = sorted_rows.select(
-        "*", pid.alias("_pid"),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _PARTITION_SHIFT)).alias("_pos"))
-    before = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = (positioned.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
-              .join(F.broadcast(offsets_df), "_pid")
-              .select(*cols, "_copies", (F.col("_offset") + F.col("_before")).alias("_first")))
-    chunk = F.lit(chunk_rows).cast("bigint")
-    chunks = ranged.select(
-        *cols, "_copies", "_first",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk).cast("bigint")))
-        .alias("_chunk"))
-    chunks = chunks.select(*cols, (F.col("_first") + F.col("_chunk") * chunk).alias("_from"),
-                           F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk).alias("_len"))
-    if most > chunk_rows:
-        chunks = chunks.repartition(spark.sparkContext.defaultParallelism, "_from")
-    numbered = chunks.select(
-        *cols, F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_len") - 1)).alias(name))
-    return numbered.select(name, *cols)
+    place = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _PARTITION_SHIFT)
+    placed = sorted_rows.select("*", pid.alias("_pid"), place.alias("_place"))
+    # One small row per partition is broadcast.
+    return placed.join(F.broadcast(offsets_df), "_pid").select((F.col("_offset") + F.col("_place")).alias(name), *df.columns)

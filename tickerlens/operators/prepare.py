@@ -114,12 +114,13 @@ def profile_quotes(df: DataFrame) -> DataFrame:
 
 def quotes_per_year(quotes: DataFrame) -> DataFrame:
     """Per calendar year: quote rows, distinct row ids, distinct tickers, first and last date."""
-    return (with_year(quotes).groupBy("year")
-            .agg(F.count(F.lit(1)).alias("quotes"),
-                 F.count_distinct("row_id").alias("distinct_rows"),
-                 F.count_distinct("ticker").alias("tickers"),
-                 F.min("date").alias("first_date"),
-                 F.max("date").alias("last_date")))
+    rows = with_year(quotes).groupBy("year", "ticker", "row_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+    tickers = rows.groupBy("year", "ticker").agg(  # equal row ids are copies, so none counts under two tickers
+        F.sum("n").alias("n"), F.count("row_id").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return tickers.groupBy("year").agg(
+        F.sum("n").alias("quotes"), F.sum("rows").alias("distinct_rows"), F.count("ticker").alias("tickers"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"))
 
 
 def daily_year_change(quotes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickerlens.operators.annual import annual_stock_stats
@@ -39,7 +39,9 @@ def jobs_on_samples(quotes: DataFrame, fractions=SAMPLE_FRACTIONS, seed: int = S
         n_in = data.count()
         for name, job in JOBS.items():
             start = time.perf_counter()
-            n_out = job(data).count()
+            seen = Observation()
+            job(data).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+            n_out = seen.get["n"]
             rows.append((fraction, name, n_in, n_out, time.perf_counter() - start))
     return spark.createDataFrame(
         rows, "fraction double, job string, input_rows bigint, output_rows bigint, seconds double")

@@ -73,7 +73,7 @@ def similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE, reach: float
 
 
 # Search-box half-width of the approximate search, in tolerances.
-APPROX_REACH = 0.75
+APPROX_REACH = 0.95
 
 
 def approx_similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE,
@@ -82,8 +82,8 @@ def approx_similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE,
 
     A pair is missed only if some year's gap exceeds ``reach * tolerance``
     and a cell border falls between the edge of the search box and the
-    other window; for gaps spread evenly up to the tolerance about 95% of
-    pairs are found with the default reach.
+    other window.  With cells of two tolerances that loses at most 2.5% of
+    the pairs per year with the default reach, whatever their gaps.
     """
     return similar_pairs(windows, tolerance, reach)
 

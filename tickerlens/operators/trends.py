@@ -115,7 +115,7 @@ def trend_report_text(groups: DataFrame, label: str = "Tickers") -> DataFrame:
     ``label`` starts the sentence: "Tickers" for ticker groups, "Companies"
     for groups of names.  Changes held as text are written as they are.
     """
-    quoted = F.transform(F.col("members"), lambda m: F.concat(F.lit("'"), m, F.lit("'")))
+    quoted = F.transform(F.col("members"), lambda m: F.coalesce(F.concat(F.lit("'"), m, F.lit("'")), F.lit("None")))
     def change_text(c: str):
         if dict(groups.dtypes)[c] == "string":
             return F.col(c)
@@ -161,7 +161,7 @@ def trend_runs(quotes: DataFrame, min_year: int = 2000, min_quotes: int = 3,
                          .where(F.col("n") >= min_members))
     longer = groups.where(F.col("year2") - F.col("year1") >= min_length)
     left_trim = longer.select((F.col("year1") + 1).alias("year1"), "year2",
-                              F.slice("changes", 2, 1 << 20).alias("changes"), "n")
+                              F.slice("changes", 2, F.size("changes") - 1).alias("changes"), "n")
     right_trim = longer.select("year1", (F.col("year2") - 1).alias("year2"),
                                F.slice("changes", 1, F.size("changes") - 1).alias("changes"), "n")
     extendable = left_trim.unionByName(right_trim).distinct()

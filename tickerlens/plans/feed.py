@@ -9,7 +9,13 @@ from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, read_table
 from tickerlens.streaming import deliveries as feed
 from tickerlens.streaming.feed import run_dedup, run_feed
 
-FEED_FILE = "price_deliveries.parquet"
+
+def feed_source(data_dir: str) -> str:
+    """The delivery table as a stream source, be it one file or a folder of part files.
+
+    The pattern matches only that name; as a pattern, Spark takes a single file too.
+    """
+    return f"{data_dir}/price_deliveries.parque[t]"
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,40 +23,40 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = run_feed(spark, data_dir, new_work_dir(spark, "latest-deliveries"), file_pattern=FEED_FILE)
+    tables = run_feed(spark, feed_source(data_dir), new_work_dir(spark, "latest-deliveries"))
     return tables.current_bars().select(*feed.CURRENT_BAR_COLUMNS)
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = run_feed(spark, data_dir, new_work_dir(spark, "delivery-delays"), file_pattern=FEED_FILE)
+    tables = run_feed(spark, feed_source(data_dir), new_work_dir(spark, "delivery-delays"))
     return feed.delays_from_state(tables.state_table())
 
 
 def daily_market_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = run_feed(spark, data_dir, new_work_dir(spark, "daily-volume"), file_pattern=FEED_FILE,
+    tables = run_feed(spark, feed_source(data_dir), new_work_dir(spark, "daily-volume"),
                       views=("daily",))
     return tables.daily_table()
 
 
 def stream_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = run_feed(spark, data_dir, new_work_dir(spark, "stream-annual"), file_pattern=FEED_FILE,
+    tables = run_feed(spark, feed_source(data_dir), new_work_dir(spark, "stream-annual"),
                       stocks=read_table(spark, data_dir, "stocks"), views=("annual",))
     return tables.annual_table()
 
 
 def stream_industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = run_feed(spark, data_dir, new_work_dir(spark, "stream-industry"), file_pattern=FEED_FILE,
+    tables = run_feed(spark, feed_source(data_dir), new_work_dir(spark, "stream-industry"),
                       stocks=read_table(spark, data_dir, "stocks"), views=("industry",))
     return tables.report_table()
 
 
 def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dedup(spark, data_dir, new_work_dir(spark, "dedup-deliveries"), file_pattern=FEED_FILE)
+    out = run_dedup(spark, feed_source(data_dir), new_work_dir(spark, "dedup-deliveries"))
     return spark.read.schema(PRICE_DELIVERIES_SCHEMA).parquet(out)
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dedup(spark, data_dir, new_work_dir(spark, "validate-deliveries"), file_pattern=FEED_FILE,
+    out = run_dedup(spark, feed_source(data_dir), new_work_dir(spark, "validate-deliveries"),
                     failing_only=True)
     schema = feed.failing_deliveries(spark.createDataFrame([], PRICE_DELIVERIES_SCHEMA)).schema
     return spark.read.schema(schema).parquet(out)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import annual, industry, prepare, quality, trends
 from tickerlens.plans import batch
+from tickerlens.plans.feed import feed_source
 from tickerlens.sources import lines as text_lines
 from tickerlens.sources.sinks import sink_csv, sink_delimited, sink_json, sink_text
 from tickerlens.sources.tables import QUOTE_COLUMNS, read_table
@@ -110,14 +111,14 @@ def run_feed_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     ``out_dir`` holds the stream's checkpoint and tables; rerunning resumes
     where the last run stopped.
     """
-    run_feed(spark, data_dir, out_dir, file_pattern="price_deliveries.parquet",
+    run_feed(spark, feed_source(data_dir), out_dir,
              stocks=read_table(spark, data_dir, "stocks"), views=("daily", "annual", "industry"))
 
 
 def run_dedup_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Stream each new delivery once into a stored table, and failing ones into quarantine."""
-    run_dedup(spark, data_dir, out_dir, file_pattern="price_deliveries.parquet")
-    run_dedup(spark, data_dir, out_dir, file_pattern="price_deliveries.parquet", failing_only=True)
+    run_dedup(spark, feed_source(data_dir), out_dir)
+    run_dedup(spark, feed_source(data_dir), out_dir, failing_only=True)
 
 
 RUNS = {

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,10 +25,10 @@ DEFAULT_CONF = {
 # On a cluster, post-shuffle partitions are sized by bytes rather than by the
 # number of cores, and the initial shuffle is wide enough for adaptive
 # execution to merge small partitions instead of spilling large ones.
+WIDE_SHUFFLE = 4000  # partitions on a cluster unless the user sets a number
 CLUSTER_CONF = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
 }
 
 
@@ -53,6 +52,9 @@ def build_session(master: str | None = None, app_name: str = "tickerlens",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not _is_local(spark):
+        chosen = spark.sparkContext.getConf().get("spark.sql.shuffle.partitions", None) or "spark.sql.shuffle.partitions" in conf
+        if not chosen:
+            spark.conf.set("spark.sql.shuffle.partitions", WIDE_SHUFFLE)
         for key, value in CLUSTER_CONF.items():
             if key not in (extra_conf or {}):
                 spark.conf.set(key, value)
@@ -95,11 +97,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     path = f"{root}/tickerlens/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    make_dirs(spark, path)
     return path
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder in whatever file system the path names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
 

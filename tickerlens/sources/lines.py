@@ -23,14 +23,14 @@ TOO_FEW_COLUMNS = "too_few_columns"
 BAD_NUMBER = "bad_number"
 BAD_DATE = "bad_date"
 
-_INTEGER = r"^-?[0-9]+$"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_carriage_return(value: Column) -> Column:
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def _field(fields: Column, position: int) -> Column:

@@ -28,7 +28,7 @@ def _check_name(table: str) -> str:
 def create_quotes_text_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the line table if it does not exist yet."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_name(table)} (value STRING) "
-              f"USING text LOCATION '{location}'")
+              f"USING text OPTIONS (lineSep '\\n') LOCATION '{location}'")
 
 
 def append_export_lines(spark: SparkSession, table: str, lines: DataFrame) -> None:

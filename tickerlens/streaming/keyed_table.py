@@ -15,27 +15,20 @@ names start with ``_`` are invisible to plain Parquet reads of the table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-BATCH_COLUMN = "batch_id"
-
+from tickerlens.session import make_dirs
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+BATCH_COLUMN = "batch_id"
 
 
 def prepare_keyed_table(path: str) -> None:
     """Make sure the table folder exists so an empty table can be read."""
-    local = _local(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
+    make_dirs(SparkSession.active(), path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
