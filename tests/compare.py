@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("stocks", "prices", "price_deliveries", "quotes", "quote_lines")
+TABLES = ("stocks", "prices", "price_deliveries", "quotes", "quote_lines", "vendor_precedence", "vendor_deliveries")
 
 
 def _norm(v):

@@ -11,7 +11,7 @@ from tickerlens.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickerlens", description=__doc__)
     parser.add_argument("job", choices=sorted(RUNS))
-    parser.add_argument("data_dir", help="folder with the market tables as Parquet")
+    parser.add_argument("data_dir", help="folder with the market tables as Parquet; for import, with the raw CSV and text files")
     parser.add_argument("out_dir", help="folder for the job's outputs")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=None,

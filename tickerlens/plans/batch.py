@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.operators import annual, approx, industry, leaders, learning, prepare, quality, samples, similarity, trends
+from tickerlens.operators import annual, approx, history, industry, leaders, learning, prepare, quality, samples, similarity, trends
 from tickerlens.operators.summary import ticker_year_summary as _ticker_year_summary
 from tickerlens.sources.tables import read_table
 
@@ -217,3 +217,15 @@ def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_groups_four_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_groups(_quotes(spark, data_dir), years=4)
+
+
+def max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.max_drawdowns(read_table(spark, data_dir, "prices"))
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.missing_trading_days(read_table(spark, data_dir, "prices"))
+
+
+def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.industry_index(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "prices"))

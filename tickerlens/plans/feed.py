@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlens.session import materialize, new_work_dir
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, read_table
 from tickerlens.streaming import deliveries as feed
+from tickerlens.streaming import vendors
 from tickerlens.streaming.feed import run_dedup, run_feed
 
 
-def feed_source(data_dir: str) -> str:
-    """The delivery table as a stream source, be it one file or a folder of part files.
+def feed_source(data_dir: str, table: str = "price_deliveries") -> str:
+    """A delivery table as a stream source, be it one file or a folder of part files.
 
     The pattern matches only that name; as a pattern, Spark takes a single file too.
     """
-    return f"{data_dir}/price_deliveries.parque[t]"
+    return f"{data_dir}/{table}.parque[t]"
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,12 @@ def merge_deliveries_into_prices(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_close_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.latest_close_per_ticker(read_table(spark, data_dir, "prices"), _stored_current_bars(spark, data_dir))
+
+
+def consolidated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendors.consolidate_stream(spark, feed_source(data_dir, "vendor_deliveries"),
+                                      read_table(spark, data_dir, "vendor_precedence"), new_work_dir(spark, "consolidated-bars"))
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendors.vendor_scorecard(read_table(spark, data_dir, "vendor_deliveries"), read_table(spark, data_dir, "vendor_precedence"))

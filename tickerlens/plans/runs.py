@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerlens.operators import annual, industry, prepare, quality, trends
 from tickerlens.plans import batch
 from tickerlens.plans.feed import feed_source
+from tickerlens.plans.raw_files import import_tables
 from tickerlens.sources import lines as text_lines
 from tickerlens.sources.sinks import sink_csv, sink_delimited, sink_json, sink_text
 from tickerlens.sources.tables import QUOTE_COLUMNS, read_table
@@ -122,6 +123,7 @@ def run_dedup_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 RUNS = {
+    "import": import_tables,
     "feed": run_feed_job,
     "dedup_deliveries": run_dedup_job,
     "prepare_quotes": run_prepare_quotes,

@@ -107,6 +107,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` in whatever file system it names."""
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(wanted)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
 

@@ -19,12 +19,14 @@ def sink_csv(df: DataFrame, path: str, index_column: str | None = None) -> None:
     """CSV with a header, replacing the folder.
 
     With ``index_column`` that column is written first under an empty
-    header cell, the layout of the merged quote export.
+    header cell, the layout of the merged quote export.  Blanks at the ends
+    of a text are part of it and stay.
     """
     if index_column is not None:
         rest = [c for c in df.columns if c != index_column]
         df = df.select(F.col(index_column).alias(""), *rest)
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 

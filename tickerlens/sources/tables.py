@@ -71,12 +71,33 @@ QUOTE_LINES_SCHEMA = StructType([
     StructField("value", StringType()),
 ])
 
+VENDOR_PRECEDENCE_SCHEMA = StructType([
+    StructField("vendor_id", LongType()),
+    StructField("name", StringType()),
+    StructField("precedence", LongType()),
+])
+
+VENDOR_DELIVERIES_SCHEMA = StructType([
+    StructField("delivery_id", LongType()),
+    StructField("vendor_id", LongType()),
+    StructField("ticker", StringType()),
+    StructField("date", DateType()),
+    StructField("open", DoubleType()),
+    StructField("close", DoubleType()),
+    StructField("low", DoubleType()),
+    StructField("high", DoubleType()),
+    StructField("volume", LongType()),
+    StructField("received_at", TimestampType()),
+])
+
 SCHEMAS = {
     "stocks": STOCKS_SCHEMA,
     "prices": PRICES_SCHEMA,
     "price_deliveries": PRICE_DELIVERIES_SCHEMA,
     "quotes": QUOTES_SCHEMA,
     "quote_lines": QUOTE_LINES_SCHEMA,
+    "vendor_precedence": VENDOR_PRECEDENCE_SCHEMA,
+    "vendor_deliveries": VENDOR_DELIVERIES_SCHEMA,
 }
 
 
