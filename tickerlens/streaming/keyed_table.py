@@ -8,8 +8,8 @@ of a key is always its complete current value.
 
 Compaction writes the resolved content through batch N once, to
 ``_compacted/upto=N``; readers then take the newest compacted copy plus only
-the batch folders after N (pruned by the ``batch_id`` partition column), so
-the work of a read stops growing with the number of batches.  Folders whose
+the batch folders after N, so the files that a read lists and opens do not
+grow with the number of batches.  Folders whose
 names start with ``_`` are invisible to plain Parquet reads of the table.
 """
 
@@ -46,21 +46,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
 COMPACTED_DIR = "_compacted"
 
 
-def _latest_compaction(spark: SparkSession, path: str) -> int | None:
-    """Batch id of the newest compacted copy, from a listing of the folder names."""
+def _numbered_folders(spark: SparkSession, path: str, prefix: str, above: int = -1) -> list[int]:
+    """Numbers N > ``above`` of the complete folders ``prefix=N`` directly in ``path``, from a listing of names."""
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMPACTED_DIR}")
+    folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
-        return None
-    ids = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                ids.append(int(name[len("upto="):]))
-    return max(ids) if ids else None
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    numbers = [int(name[len(prefix) + 1:]) for name in names if name.startswith(f"{prefix}=")]
+    return [n for n in numbers if n > above and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{prefix}={n}/_SUCCESS"))]
+
+
+def _latest_compaction(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest complete compacted copy."""
+    return max(_numbered_folders(spark, f"{path.rstrip('/')}/{COMPACTED_DIR}", "upto"), default=None)
 
 
 def _versions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
@@ -68,22 +68,26 @@ def _versions(spark: SparkSession, path: str, schema: StructType, partition_by:
     extra = [StructField(c, IntegerType()) for c in partition_by if c not in schema.fieldNames()]
     data = StructType(list(schema.fields) + extra)
     full = StructType(list(data.fields) + [StructField(BATCH_COLUMN, IntegerType())])
-    upto = _latest_compaction(spark, path)
-    raw = spark.read.schema(full).parquet(path)
+    path, upto = path.rstrip("/"), _latest_compaction(spark, path)
     if upto is None:
-        return raw
+        return spark.read.schema(full).parquet(path)
     compacted = (spark.read.schema(data).parquet(f"{path.rstrip('/')}/{COMPACTED_DIR}/upto={upto}")
                  .withColumn(BATCH_COLUMN, F.lit(upto)))
-    return raw.where(F.col(BATCH_COLUMN) > upto).unionByName(compacted)
+    later = [f"{path}/{BATCH_COLUMN}={n}" for n in _numbered_folders(spark, path, BATCH_COLUMN, upto)]
+    if not later:
+        return compacted
+    return spark.read.schema(full).option("basePath", path).parquet(*later).unionByName(compacted)
 
 
 def compact_keyed_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
                         through_batch: int, partition_by: Sequence[str] = ()) -> None:
     """Store the resolved content through ``through_batch`` as one compacted copy.
 
-    Rewriting the same copy on a replayed batch gives the same content, so
-    compaction is as idempotent as the batch writes.
+    A batch that runs again leaves a complete copy as it is: the copy holds the
+    same rows, and its own content would be read to rewrite it.
     """
+    if _latest_compaction(spark, path) == through_batch:
+        return
     extra = [c for c in partition_by if c not in schema.fieldNames()]
     current = read_keyed_table(spark, path, schema, keys, partition_by,
                                where=F.col(BATCH_COLUMN) <= through_batch, keep=extra)
