@@ -30,3 +30,10 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+
+
+def test_csv_keeps_blanks_at_the_ends_of_texts(spark, tmp_path):
+    rows = [(1, "A", " x ", "b ", None)]
+    sink_csv(spark.createDataFrame(rows, "row_id long, ticker string, name string, sector string, industry string"), f"{tmp_path}/out", "row_id")
+    back = spark.read.option("header", True).csv(f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in back] == [("1", "A", " x ", "b ", None)]

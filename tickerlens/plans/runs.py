@@ -73,7 +73,7 @@ def run_trend_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 def run_text_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The three jobs over export text: rejects logged apart, reports written as text."""
     lines = read_table(spark, data_dir, "quote_lines")
-    sink_csv(text_lines.quote_line_rejects(lines), _out(out_dir, "rejected_lines"))
+    sink_csv(text_lines.quote_line_rejects(lines), _out(out_dir, "rejected_lines"), trim=True)
     quotes = text_lines.quotes_from_lines(lines)
     sink_text(annual.stock_report_text(quotes), _out(out_dir, "annual_stats_text"))
     report = industry.industry_report(quotes)

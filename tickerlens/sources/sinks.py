@@ -15,18 +15,19 @@ def sink_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def sink_csv(df: DataFrame, path: str, index_column: str | None = None) -> None:
+def sink_csv(df: DataFrame, path: str, index_column: str | None = None, trim: bool = False) -> None:
     """CSV with a header, replacing the folder.
 
     With ``index_column`` that column is written first under an empty
     header cell, the layout of the merged quote export.  Blanks at the ends
-    of a text are part of it and stay.
+    of a text are part of it and stay, unless ``trim`` is set: raw lines can
+    end in a carriage return, which CSV readers take for the end of a row.
     """
     if index_column is not None:
         rest = [c for c in df.columns if c != index_column]
         df = df.select(F.col(index_column).alias(""), *rest)
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("ignoreLeadingWhiteSpace", trim).option("ignoreTrailingWhiteSpace", trim)
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
