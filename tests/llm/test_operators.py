@@ -148,6 +148,17 @@ def test_main_text(spark):
     assert Page("").proposal() == (None, 0)
 
 
+def test_main_text_of_unusual_layouts():
+    story = "<p>" + "Some running text of an article. " * 5 + "</p>"
+    told = Page(story).text(None)
+    wrapped = f"<body class='has-sidebar'><form id='all'><div class='menu'>m</div><article>{story}</article></form><form>Mail <input></form></body>"
+    beside = f"<div class='page with-sidebar'><div class='content'>{story}</div><div class='sidebar'>s</div></div>"
+    replies = f"<div class='post'>{story}</x><ol class='commentlist'><li>nice</ol></div><footer>f</footer>"
+    assert [Page(p).text(None) for p in (wrapped, beside, replies)] == [told] * 3
+    deep = Page("<div>" * 30000 + "</p>x" * 30000)
+    assert len(deep.text(None)) == 59999 and max(map(len, deep.paths)) <= 1000
+
+
 def test_importance_prefers_text_like_the_target(spark):
     texts = [prose(30) for _ in range(50)] + [" ".join(RNG.choices(["zz1", "zz2", "zz3"], k=30)) for _ in range(50)] + [None, ""]
     rows = documents(spark, texts)

@@ -9,8 +9,11 @@ others.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,10 +36,15 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div",
 AROUND = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 #: Words in a class, id or role that mark such parts.
 AROUND_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo",
+    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist", "comments", "complementary", "consent", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "form", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Words in a class that say what a box has beside it, as in "has-sidebar", not what it is.
+LAYOUT_WORDS = {"has", "no", "with", "without"}
+#: The start of an article, and the ends of forms; some sites wrap the whole page in a form.
+FORM_OR_ARTICLE = re.compile(r"<(?:(/form)|article|main|h1)\b", re.I)
+LONGEST_PATH = 1000  # characters after which a path goes on from its digest, so that deep nesting stays cheap
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "blockquote", "center"}
 SPREAD = 32  # tasks that the pages of one host are dealt to when they meet its winning path
 HOLDS = 0.7  # share of its parent's text with which a container is preferred to the parent
@@ -54,9 +62,11 @@ class Page:
         self.blocks: list[tuple[int, str]] = []
         self.linked: list[int] = []
         source = source or ""
-        stack: list[tuple[str, int, bool, str]] = [("html", 0, False, "html")]  # tag, container, around the article, path
+        # Tag, container, around the article, in the article, path.
+        stack: list[tuple[str, int, bool, bool, str]] = [("html", 0, False, False, "html")]
+        opened = Counter()
         line: list[str] = []
-        at, links, in_links, silent = 0, 0, 0, ""
+        at, links, in_links = 0, 0, 0
 
         def close() -> None:
             nonlocal links
@@ -67,12 +77,16 @@ class Page:
             line.clear()
             links = 0
 
+        turns: list[tuple[int, bool]] = []
+
+        def wraps_article(place: int) -> bool:
+            """Whether an article starts before the form that is open at this place ends."""
+            if not turns:  # few pages have a form around anything
+                turns.extend([(-1, True), *((m.start(), bool(m[1])) for m in FORM_OR_ARTICLE.finditer(source))])
+            nth = bisect(turns, (place, False))
+            return nth < len(turns) and not turns[nth][1]
+
         for found in MARKUP.finditer(source):
-            if silent:
-                if not (found[1] and found[2].lower() == silent):
-                    continue
-                silent, at = "", found.end()
-                continue
             if found.start() < at:
                 continue
             line.append(source[at : found.start()])
@@ -95,44 +109,53 @@ class Page:
             if tag in VOID:
                 continue
             if found[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                while opened[tag]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if tag in ENDS_PARAGRAPH and stack[-1][0] == "p" or tag == stack[-1][0] in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                stack.pop()
-            self._open(tag, found[3], stack)
-        if not silent:
-            line.append(source[at:])
+                opened[stack.pop()[0]] -= 1
+            opened[tag] += 1
+            self._open(tag, found[3], stack, tag == "form" and wraps_article(at))
+        line.append(source[at:])
         close()
 
-    def _open(self, tag: str, attributes: str, stack: list) -> None:
-        _, container, around, path = stack[-1]
-        names = sorted({w for m in ATTRIBUTE.finditer(attributes) if m[1].lower() == "class" for w in (m[2] or m[3] or m[4] or "").lower().split()}) if attributes else []
-        marks = {w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())} if attributes else set()
-        in_article = any(s[0] in ("article", "main") for s in stack)
-        if tag not in ("html", "body", "main"):
+    def _open(self, tag: str, attributes: str, stack: list, is_frame: bool) -> None:
+        """Enter an element; a frame is one whose tag would mark it as around the article, but which holds the article."""
+        _, container, around, in_article, path = stack[-1]
+        named = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower().split()) for m in ATTRIBUTE.finditer(attributes)] if attributes else []
+        names = sorted({w for kind, words in named if kind == "class" for w in words})
+        parts = [set(re.split(r"[^a-z]+", w)) for _, words in named for w in words]
+        marks = {w for part in parts if not part & LAYOUT_WORDS for w in part}
+        if tag not in ("html", "body", "main") and not is_frame:
             around = around or tag in AROUND or (tag == "header" and not in_article) or bool(marks & AROUND_WORDS) or ("header" in marks and not in_article)
+        in_article = in_article or tag in ("article", "main")
         path = path if tag == "html" else f"{path}>{tag}" + "".join(f".{re.sub('[0-9]+', '#', n)}" for n in names)
+        if len(path) > LONGEST_PATH:
+            path = hashlib.md5(path.encode("utf-8", "surrogatepass")).hexdigest()
         if tag in CONTAINERS and not around:
             self.paths.append(path)
             self.parents.append(container)
             container = len(self.paths) - 1
-        stack.append((tag, container, around, path))
+        stack.append((tag, container, around, in_article, path))
 
     def proposal(self) -> tuple[str | None, int]:
         """Path of the container with the running text, and that text's length."""
         weight = [0.0] * len(self.paths)
         for (container, text), linked in zip(self.blocks, self.linked):
-            while container >= 0:
-                weight[container] += max(0, len(text) - 2 * linked)
-                container = self.parents[container]
+            weight[container] += max(0, len(text) - 2 * linked)
+        heaviest: dict[int, int] = {}
+        for i in range(len(self.paths) - 1, 0, -1):  # children come after their parents
+            parent = self.parents[i]
+            weight[parent] += weight[i]
+            if weight[i] and weight[i] >= weight[heaviest.get(parent, i)]:
+                heaviest[parent] = i
         best = 0
-        while True:
-            inner = max((i for i, p in enumerate(self.parents) if p == best), key=lambda i: weight[i], default=None)
-            if inner is None or not weight[inner] or weight[inner] < HOLDS * weight[best]:
-                return (self.paths[best], int(weight[best])) if weight[best] else (None, 0)
-            best = inner
+        while best in heaviest and weight[heaviest[best]] >= HOLDS * weight[best]:
+            best = heaviest[best]
+        return (self.paths[best], int(weight[best])) if weight[best] else (None, 0)
 
     def text(self, path: str | None) -> str:
         """Text in the containers with that path, or in the page's own proposal if none holds any."""
