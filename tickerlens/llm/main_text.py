@@ -192,6 +192,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pd.Series([Page(s).text(p) for s, p in zip(sources, paths)], dtype=object)
 
     named = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
+    proposals = proposals.asNondeterministic()  # else Spark reads every page once more for the filter below
     votes = (pages.select(named.alias(host), proposals("html").alias("p")).where("p.path is not null")
              .groupBy(host, F.col("p.path").alias(path)).agg(F.count("*").alias("pages"), F.sum("p.length").alias("length")))
     dealt = free_name(pages, "page_deal")
