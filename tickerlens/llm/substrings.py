@@ -203,6 +203,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, bits: i
         for texts, found in batches:
             yield _cut(texts.tolist(), found.tolist(), window)
 
+    cutting = cutting.asNondeterministic()  # else a filter on the counts would cut every text once more
     done = free_name(documents, "cut_result")
     joined = documents.join(lists, documents["doc_id"] == lists[key], "left").withColumn(done, cutting("text", cut))
     others = [documents[c] if c != "text" else F.col(f"{done}.text").alias("text") for c in documents.columns if c not in ("n_words", "n_removed")]
