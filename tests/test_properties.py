@@ -111,6 +111,8 @@ def test_similar_pairs_match_brute_force(spark):
     rows += [("X1", 2000, 1.0, 2.0, 3.0), ("X2", 2000, 2.0, 3.0, 4.0), ("X3", 2000, -0.0, 0.0, 1e9)]
     got = {tuple(r) for r in similarity.similar_pairs(_windows_df(spark, rows)).collect()}
     assert got == _brute_pairs(rows, 1.0)
+    split = [tuple(r) for r in similarity.similar_pairs(_windows_df(spark, rows), part_rows=2).collect()]
+    assert len(split) == len(got) and set(split) == got
 
 
 def test_approx_pairs_are_exact_and_recall_most(spark):
@@ -263,7 +265,7 @@ def test_rank_descending_matches_sql_rank(spark):
     rows = [(rnd.choice(["BIG"] * 8 + ["S1", None]), rnd.choice([1, 2]),
              rnd.choice([None, 0.0, -0.0, 1.5, 2.5, 3.5, float(rnd.randint(0, 30))])) for _ in range(600)]
     df = spark.createDataFrame(rows, "g string, y int, m double").repartition(6)
-    got = [(r.g, r.y, r.m, r.rk) for r in rank_descending(df, ["g", "y"], "m", "rk").collect()]
+    got = [(r.g, r.y, r.m, r.rk) for r in rank_descending(df, ["g", "y"], {"m": "rk"}).collect()]
     want = []
     for g, y, m in rows:
         rk = None if m is None else 1 + sum(1 for g2, y2, m2 in rows if g2 == g and y2 == y and m2 is not None and m2 > m)

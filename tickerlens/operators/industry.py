@@ -141,8 +141,7 @@ def industry_rankings(quotes: DataFrame) -> DataFrame:
     """
     ty = materialize(with_pct_change(year_summary(quotes.where(F.col("industry").isNotNull()),
                                                   ["industry", "ticker"]), on_zero="null"))
-    ranked = rank_descending(ty, ["industry", "year"], "pct_change", "change_rank")
-    ranked = rank_descending(ranked, ["industry", "year"], "total_volume", "volume_rank")
+    ranked = rank_descending(ty, ["industry", "year"], {"pct_change": "change_rank", "total_volume": "volume_rank"})
     return ranked.select("industry", "year", "ticker", "pct_change", "change_rank",
                          "total_volume", "volume_rank")
 
@@ -151,8 +150,7 @@ def sector_rankings(quotes: DataFrame) -> DataFrame:
     """Rank each stock within its sector-year by change and by total volume (NULL sector ignored)."""
     ty = materialize(with_pct_change(year_summary(quotes.where(F.col("sector").isNotNull()),
                                                   ["sector", "ticker"]), on_zero="null"))
-    ranked = rank_descending(ty, ["sector", "year"], "pct_change", "change_rank")
-    ranked = rank_descending(ranked, ["sector", "year"], "total_volume", "volume_rank")
+    ranked = rank_descending(ty, ["sector", "year"], {"pct_change": "change_rank", "total_volume": "volume_rank"})
     return ranked.select("sector", "year", "ticker", "pct_change", "change_rank",
                          "total_volume", "volume_rank")
 

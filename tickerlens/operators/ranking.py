@@ -17,6 +17,7 @@ group with a greater value:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,14 +35,8 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def rank_descending(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
-    """Add ``name``: 1 + rows of the same ``keys`` with a greater ``measure``; NULL for a NULL measure.
-
-    Ties share a rank and leave gaps, as SQL ``rank()`` does.
-    """
-    keys = list(keys)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+def _ranks(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
+    """The rank, as ``name``, of every distinct non-NULL ``measure`` within its ``keys``."""
     counts = (df.where(F.col(measure).isNotNull()).groupBy(*keys, measure)
               .agg(F.count(F.lit(1)).alias("_c")))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(measure).desc()]
@@ -55,12 +50,23 @@ def rank_descending(df: DataFrame, keys: Sequence[str], measure: str, name: str)
     totals = positioned.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).drop("_t")
-    ranked = (positioned.alias("p").join(offsets.alias("o"), _null_safe_on(positioned, offsets, ["_pid", *keys]))
-              .select(*[F.col(f"p.{k}").alias(k) for k in keys], F.col(f"p.{measure}").alias(measure),
-                      (F.lit(1) + F.col("o._off") + F.col("p._before")).cast("int").alias(name)))
-    r = ranked.select(*[F.col(c).alias(f"_r_{c}") for c in [*keys, measure]], name)
-    cond = None
-    for c in [*keys, measure]:
-        term = df[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return df.join(r, cond, "left").drop(*[f"_r_{c}" for c in [*keys, measure]])
+    return (positioned.alias("p").join(offsets.alias("o"), _null_safe_on(positioned, offsets, ["_pid", *keys]))
+            .select(*[F.col(f"p.{k}").alias(k) for k in keys], F.col(f"p.{measure}").alias(measure),
+                    (F.lit(1) + F.col("o._off") + F.col("p._before")).cast("int").alias(name)))
+
+
+def rank_descending(df: DataFrame, keys: Sequence[str], names: dict[str, str]) -> DataFrame:
+    """Add a rank per measure: 1 + rows of the same ``keys`` with a greater value; NULL for a NULL value.
+
+    ``names`` maps each measure to the name of its rank.  Ties share a rank
+    and leave gaps, as SQL ``rank()`` does.  Every measure is ranked from
+    ``df`` itself, so store ``df`` first if it is costly to compute.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranked = df
+    for measure, name in names.items():
+        columns = [*keys, measure]
+        ranks = _ranks(df, keys, measure, name).withColumnsRenamed({c: f"_r_{c}" for c in columns})
+        same = [df[c].eqNullSafe(ranks[f"_r_{c}"]) for c in columns]
+        ranked = ranked.join(ranks, reduce(Column.__and__, same), "left").drop(*[f"_r_{c}" for c in columns])
+    return ranked

@@ -8,7 +8,8 @@ meets in exactly one probed cell, so the join is exact; the probe side grows
 about 8x, and no candidate is further than two tolerances away.  The
 approximate search probes a smaller box (``reach`` of the tolerance): it
 still returns only exact rows, finds every pair whose gaps are all within
-the reach, and probes about 5.4 cells instead of 8.
+the reach, and probes about 5.4 cells instead of 8.  A cell with very many
+windows is split into parts, so that its pairs are made by several tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tickerlens.operators.trends import consecutive_year_windows, trend_ticker_y
 from tickerlens.session import ensure_checkpoint_dir, materialize
 
 TOLERANCE = 1.0
+PART_ROWS = 20_000  # windows of one cell that a task compares a row with
 _PCTS = ("pct1", "pct2", "pct3")
 
 
@@ -51,12 +53,23 @@ def _side(windows: DataFrame, prefix: str) -> DataFrame:
                           *[F.col(p).alias(f"{prefix}_{p}") for p in _PCTS])
 
 
-def similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE, reach: float = 1.0) -> DataFrame:
+def _split_dense_cells(probe: DataFrame, build: DataFrame, keys: list[str], part_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` to both sides: a build row lies in one part of its cell, a probe row meets them all."""
+    dense = (build.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts"))
+             .where(F.col("parts") > 1))
+    parts = F.coalesce(F.col("parts"), F.lit(1).cast("bigint"))
+    return (probe.join(dense, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("parts"),
+            build.join(dense, keys, "left").withColumn("part", F.pmod(F.xxhash64("ticker_b"), parts)).drop("parts"))
+
+
+def similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE, reach: float = 1.0,
+                  part_rows: int = PART_ROWS) -> DataFrame:
     """(ticker_a < ticker_b, year1) whose three changes differ by at most ``tolerance``.
 
     ``reach`` (at most 1) is the half-width of the search box in tolerances;
     1 gives every such pair, a smaller reach misses some pairs with a gap
-    beyond ``reach * tolerance`` and probes fewer cells.
+    beyond ``reach * tolerance`` and probes fewer cells.  Cells of more than
+    ``part_rows`` windows are split.
     """
     if not 0 < reach <= 1:
         raise ValueError("reach must be in (0, 1]")
@@ -69,7 +82,9 @@ def similar_pairs(windows: DataFrame, tolerance: float = TOLERANCE, reach: float
         lo = _cell(F.col(f"a_{p}") - F.lit(box), width)
         hi = _cell(F.col(f"a_{p}") + F.lit(box), width)
         probe = probe.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
-    return _pairs_from(probe, build, ["year1", "c0", "c1", "c2"], tolerance)
+    cell = ["year1", "c0", "c1", "c2"]
+    probe, build = _split_dense_cells(probe, build, cell, part_rows)
+    return _pairs_from(probe, build, [*cell, "part"], tolerance)
 
 
 # Search-box half-width of the approximate search, in tolerances.
