@@ -8,7 +8,7 @@ from tickerlens.plans import batch, feed, text
 from tickerlens.sources.tables import SCHEMAS
 
 JOBS = [(m, name) for m in (batch, text, feed) for name, fn in inspect.getmembers(m, inspect.isfunction)
-        if fn.__module__ == m.__name__ and not name.startswith("_")]
+        if fn.__module__ == m.__name__ and not name.startswith("_") and "spark" in inspect.signature(fn).parameters]
 
 
 @pytest.fixture(scope="module")

@@ -145,7 +145,7 @@ class FeedTables:
         write_batch(state, self.state, batch_id, partition_by=("year",))
         views = set(views)
         if views:
-            changed = self.spark.read.parquet(f"{self.state}/batch_id={batch_id}")
+            changed = self.spark.read.schema(state.schema).parquet(f"{self.state}/batch_id={batch_id}")
             years = sorted(r["year"] for r in changed.select("year").distinct().collect()
                            if r["year"] is not None)
             self._refresh(changed, years, views, batch_id)
@@ -164,8 +164,9 @@ class FeedTables:
             if "annual" in views:
                 write_batch(self._annual_of(touched), self.annual, batch_id)
             if "industry" in views:
-                write_batch(self._summary_of(touched), self.summary, batch_id, partition_by=("year",))
-                fresh = self.spark.read.parquet(f"{self.summary}/batch_id={batch_id}")
+                summary = self._summary_of(touched)
+                write_batch(summary, self.summary, batch_id, partition_by=("year",))
+                fresh = self.spark.read.schema(summary.schema).parquet(f"{self.summary}/batch_id={batch_id}")
                 groups = fresh.select("sector", "industry", "year").distinct()
                 summary = _null_safe_semi(self.summary_table(years), groups, ["sector", "industry", "year"])
                 write_batch(self._report_of(summary), self.report, batch_id)
