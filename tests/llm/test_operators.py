@@ -159,6 +159,16 @@ def test_main_text_of_unusual_layouts():
     assert len(deep.text(None)) == 59999 and max(map(len, deep.paths)) <= 1000
 
 
+def test_main_text_keeps_articles_named_like_other_parts():
+    story = "<p>" + "Some running text of an article. " * 5 + "</p>"
+    told = Page(story).text(None)
+    for tag in ("article", "div"):
+        assert Page(f"<body><{tag} class='hentry category-social'>{story}</{tag}></body>").text(None) == told
+    inner = "<section id='related-work'><p>Others did it too.</p></section><h2 id='share-prices'>Share prices</h2>"
+    dropped = "<div class='share-buttons'>Send</div><div id='related'>More</div>"
+    assert Page(f"<article>{story}{inner}{dropped}</article>").text(None) == told + " Others did it too. Share prices"
+
+
 def test_importance_prefers_text_like_the_target(spark):
     texts = [prose(30) for _ in range(50)] + [" ".join(RNG.choices(["zz1", "zz2", "zz3"], k=30)) for _ in range(50)] + [None, ""]
     rows = documents(spark, texts)

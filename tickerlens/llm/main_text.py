@@ -34,12 +34,24 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 #: Elements around the article, not of it.
 AROUND = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-#: Words in a class, id or role that mark such parts.
+#: Words in a class, id or role that mark such parts; never the article itself or a heading.
 AROUND_WORDS = {
     "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist", "comments", "complementary", "consent", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "form", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Of these, the words that inside an article may as well name its subject or a remark.
+SUBJECT_WORDS = {"form", "menu", "notice", "search"}
+#: Words that may stand beside them in the whole name of a part inside an article, as in "share-buttons"; "related-work" is text.
+PLAIN_WORDS = {
+    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "entry", "icons", "inner", "left", "link", "links", "list",
+    "main", "post", "posts", "right", "section", "site", "stories", "top", "wrap", "wrapper",
+}
+#: Boxes that such a name can mark inside an article.
+BOXES = {"div", "section", "ul", "ol", "dl", "table"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Classes and roles of boxes that are articles without the tag.
+ARTICLE_NAMES = {"class": {"article", "entry", "h-entry", "hentry", "post"}, "role": {"article", "main"}, "id": set()}
 #: Words in a class that say what a box has beside it, as in "has-sidebar", not what it is.
 LAYOUT_WORDS = {"has", "no", "with", "without"}
 #: The start of an article, and the ends of forms; some sites wrap the whole page in a form.
@@ -128,10 +140,16 @@ class Page:
         named = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower().split()) for m in ATTRIBUTE.finditer(attributes)] if attributes else []
         names = sorted({w for kind, words in named if kind == "class" for w in words})
         parts = [set(re.split(r"[^a-z]+", w)) for _, words in named for w in words]
-        marks = {w for part in parts if not part & LAYOUT_WORDS for w in part}
+        parts = [part - {""} for part in parts if not part & LAYOUT_WORDS]
+        is_article = tag in ("article", "main") or any(w in ARTICLE_NAMES[kind] for kind, words in named for w in words)
         if tag not in ("html", "body", "main") and not is_frame:
-            around = around or tag in AROUND or (tag == "header" and not in_article) or bool(marks & AROUND_WORDS) or ("header" in marks and not in_article)
-        in_article = in_article or tag in ("article", "main")
+            around = around or tag in AROUND or (tag == "header" and not in_article)
+            if not around and not is_article and tag not in HEADINGS:
+                if in_article or tag == "section":  # the id of a section is often made from its heading
+                    around = tag in BOXES and any(part & AROUND_WORDS - SUBJECT_WORDS and part <= AROUND_WORDS | PLAIN_WORDS for part in parts)
+                else:
+                    around = any(part & AROUND_WORDS or "header" in part for part in parts)
+        in_article = in_article or is_article
         path = path if tag == "html" else f"{path}>{tag}" + "".join(f".{re.sub('[0-9]+', '#', n)}" for n in names)
         if len(path) > LONGEST_PATH:
             path = hashlib.md5(path.encode("utf-8", "surrogatepass")).hexdigest()
