@@ -169,6 +169,22 @@ def test_main_text_keeps_articles_named_like_other_parts():
     assert Page(f"<article>{story}{inner}{dropped}</article>").text(None) == told + " Others did it too. Share prices"
 
 
+def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
+    long, short = ("<p>" + "Some running text of an article. " * n + "</p>" for n in (30, 5))
+    told, tail = Page(long).text(None), Page(short).text(None)
+    for tag in ("article", "div"):
+        assert Page(f"<body><{tag}><h1>Title</h1><p>lead</p><div class='entry-content'>{long}</div></{tag}></body>").text(None) == f"Title lead {told}"
+        assert Page(f"<body><{tag}><section>{long}</section><section>{short}</section></{tag}></body>").text(None) == f"{told} {tail}"
+    blurb = "<div class='intro'>We have been writing about everything since the year 2001.</div>"
+    assert Page(f"<body>{blurb}<article><h1>Title</h1>{long}</article></body>").text(None) == f"Title {told}"
+    usual = f"<body><div class='a'>{long}</div></body>"
+    other = f"<body><div class='a'>One line.</div><article><h1>Other</h1>{long}</article></body>"
+    argued = f"<body><div class='a'>{long}</div><div class='thread'>{long * 9}</div></body>"
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate([usual] * 3 + [other, argued])]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: told, 1: told, 2: told, 3: f"Other {told}", 4: told}
+
+
 def test_importance_prefers_text_like_the_target(spark):
     texts = [prose(30) for _ in range(50)] + [" ".join(RNG.choices(["zz1", "zz2", "zz3"], k=30)) for _ in range(50)] + [None, ""]
     rows = documents(spark, texts)

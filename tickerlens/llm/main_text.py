@@ -4,13 +4,15 @@ Pages of one host share their templates.  Every page proposes the container
 that holds most of its running text; the hosts' votes on the containers' paths
 are counted, and each page is then read through its host's winning path.  A
 page on which one long comment or list beats the article is so put right by the
-others.
+others.  A page of another layout, which has little at that path, keeps its own
+proposal.
 """
 
 from __future__ import annotations
 
 import hashlib
 import html
+import math
 import re
 from bisect import bisect
 from collections import Counter
@@ -59,20 +61,23 @@ FORM_OR_ARTICLE = re.compile(r"<(?:(/form)|article|main|h1)\b", re.I)
 LONGEST_PATH = 1000  # characters after which a path goes on from its digest, so that deep nesting stays cheap
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "blockquote", "center"}
 SPREAD = 32  # tasks that the pages of one host are dealt to when they meet its winning path
-HOLDS = 0.7  # share of its parent's text with which a container is preferred to the parent
+HOLDS = 0.7  # share of its parent's text with which a container is preferred to the parent, if the rest is not text of the article
+RUNNING = 40  # characters outside links from which a block in a box of its own is running text
 
 
 class Page:
     """A page as text blocks, each with the containers around it.
 
     ``paths[i]`` is the path of container i from the root, each step a tag with
-    its classes, digits as #; ``parents[i]`` is the container around it.
+    its classes, digits as #; ``parents[i]`` is the container around it, and
+    ``articles[i]`` tells whether it is an article or in one.
     """
 
     def __init__(self, source: str | None):
-        self.paths, self.parents = ["html"], [-1]
+        self.paths, self.parents, self.articles = ["html"], [-1], [False]
         self.blocks: list[tuple[int, str]] = []
         self.linked: list[int] = []
+        self.tags: list[str] = []
         source = source or ""
         # Tag, container, around the article, in the article, path.
         stack: list[tuple[str, int, bool, bool, str]] = [("html", 0, False, False, "html")]
@@ -86,6 +91,7 @@ class Page:
             if text and not stack[-1][2]:
                 self.blocks.append((stack[-1][1], text))
                 self.linked.append(min(links, len(text)))
+                self.tags.append(stack[-1][0])
             line.clear()
             links = 0
 
@@ -156,37 +162,71 @@ class Page:
         if tag in CONTAINERS and not around:
             self.paths.append(path)
             self.parents.append(container)
+            self.articles.append(in_article)
             container = len(self.paths) - 1
         stack.append((tag, container, around, in_article, path))
 
     def proposal(self) -> tuple[str | None, int]:
-        """Path of the container with the running text, and that text's length."""
-        weight = [0.0] * len(self.paths)
-        for (container, text), linked in zip(self.blocks, self.linked):
-            weight[container] += max(0, len(text) - 2 * linked)
+        """Path of the container with the running text, and that text's length.
+
+        The search goes down to the child with most of the text, but never into
+        an article, nor past running text or a heading beside the child.  Only
+        an article with its own title leaves behind what stands outside articles.
+        """
+        many = len(self.paths)
+        weight, in_articles = [0] * many, [0] * many
+        told, told_in_articles, titles, direct = [0] * many, [0] * many, [0] * many, [0] * many
+        for (container, text), linked, tag in zip(self.blocks, self.linked, self.tags):
+            plain, inside = max(0, len(text) - 2 * linked), self.articles[container]
+            tells = tag == "h1" or plain >= RUNNING
+            weight[container] += plain
+            in_articles[container] += plain * inside
+            told[container] += tells
+            told_in_articles[container] += tells and inside
+            titles[container] += tag == "h1" and inside
+            direct[container] += tag in HEADINGS or (tag == "p" and plain > 0)
         heaviest: dict[int, int] = {}
-        for i in range(len(self.paths) - 1, 0, -1):  # children come after their parents
+        for i in range(many - 1, 0, -1):  # children come after their parents
             parent = self.parents[i]
-            weight[parent] += weight[i]
+            for sums in (weight, in_articles, told, told_in_articles, titles):
+                sums[parent] += sums[i]
             if weight[i] and weight[i] >= weight[heaviest.get(parent, i)]:
                 heaviest[parent] = i
         best = 0
-        while best in heaviest and weight[heaviest[best]] >= HOLDS * weight[best]:
-            best = heaviest[best]
-        return (self.paths[best], int(weight[best])) if weight[best] else (None, 0)
-
-    def text(self, path: str | None) -> str:
-        """Text in the containers with that path, or in the page's own proposal if none holds any."""
-        for wanted in (path, self.proposal()[0]):
-            if wanted is None:
-                continue
-            inside = [p == wanted for p in self.paths]
-            for i, parent in enumerate(self.parents):
-                inside[i] = inside[i] or (parent >= 0 and inside[parent])
-            found = " ".join(text for container, text in self.blocks if inside[container])
-            if found:
-                return found
-        return " ".join(text for _, text in self.blocks)
+        while best in heaviest and not self.articles[best]:
+            child = heaviest[best]
+            if titles[child] and in_articles[child] >= HOLDS * weight[child]:
+                beside = told_in_articles[best] - told_in_articles[child]
+            else:
+                beside = told[best] - told[child] + direct[best]
+            if beside or weight[child] < HOLDS * weight[best]:
+                break
+            best = child
+        return (self.paths[best], weight[best]) if weight[best] else (None, 0)
+
+    def _inside(self, path: str | None) -> list[bool]:
+        """Whether each block stands in a container with that path; without a path, all do."""
+        inside = [path is None or p == path for p in self.paths]
+        for i, parent in enumerate(self.parents):
+            inside[i] = inside[i] or (parent >= 0 and inside[parent])
+        return [inside[container] for container, _ in self.blocks]
+
+    def text(self, path: str | None, usual: float = math.inf) -> str:
+        """Text in the containers with that path, or in the page's own proposal if the page has another layout.
+
+        The path counts if it holds most of the proposal's text, or at least
+        half of ``usual``, the length of running text that it has on average:
+        an article under a longer list of comments is still the article.
+        """
+        chosen = self._inside(self.proposal()[0])
+        if path is not None:
+            there = self._inside(path)
+            own = sum(len(text) for (_, text), mine in zip(self.blocks, chosen) if mine)
+            shared = sum(len(text) for (_, text), mine, theirs in zip(self.blocks, chosen, there) if mine and theirs)
+            running = sum(max(0, len(text) - 2 * linked) for (_, text), linked, theirs in zip(self.blocks, self.linked, there) if theirs)
+            if 2 * shared > own or (running and running >= usual / 2):
+                chosen = there
+        return " ".join(text for (_, text), kept in zip(self.blocks, chosen) if kept)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -197,7 +237,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     a readable host share their votes.  The vote is one small row per page, and
     hosts of any size are counted by partial sums.
     """
-    host, path = free_name(pages, "page_host"), free_name(pages, "main_path")
+    host, path, usual = free_name(pages, "page_host"), free_name(pages, "main_path"), free_name(pages, "usual_length")
 
     @F.pandas_udf("path string, length long")
     def proposals(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -205,17 +245,18 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame([Page(s).proposal() for s in sources], columns=["path", "length"])
 
     @F.pandas_udf("string")
-    def texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for sources, paths in batches:
-            yield pd.Series([Page(s).text(p) for s, p in zip(sources, paths)], dtype=object)
+    def texts(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for sources, paths, lengths in batches:
+            yield pd.Series([Page(s).text(p, n) for s, p, n in zip(sources, paths, lengths)], dtype=object)
 
     named = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     proposals = proposals.asNondeterministic()  # else Spark reads every page once more for the filter below
     votes = (pages.select(named.alias(host), proposals("html").alias("p")).where("p.path is not null")
              .groupBy(host, F.col("p.path").alias(path)).agg(F.count("*").alias("pages"), F.sum("p.length").alias("length")))
     dealt = free_name(pages, "page_deal")
-    winners = (votes.groupBy(host).agg(F.max_by(path, F.struct("pages", "length", path)).alias(path))
+    winners = (votes.groupBy(host).agg(F.max(F.struct("pages", "length", path)).alias("w"))
+               .select(host, F.col(f"w.{path}").alias(path), (F.col("w.length") / F.col("w.pages")).alias(usual))
                .withColumn(dealt, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
     others = [c for c in pages.columns if c.lower() != "text"]
     named_pages = pages.withColumn(host, named).withColumn(dealt, F.pmod(F.xxhash64("url", "html"), F.lit(SPREAD)).cast("int"))
-    return named_pages.join(winners, [host, dealt], "left").withColumn("text", texts("html", path)).select(*others, "text")
+    return named_pages.join(winners, [host, dealt], "left").withColumn("text", texts("html", path, usual)).select(*others, "text")
