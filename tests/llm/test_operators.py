@@ -82,6 +82,18 @@ def test_leaks_in_any_order(spark):
     assert {r.doc_id for r in decontaminate.drop_leaking(documents(spark, texts), benchmark).collect()} == {0, 3, 4, 5}
 
 
+def test_leaks_in_other_punctuation_and_scripts():
+    # All passages are made up for this test.
+    item = "He said \"stop\" - and then, after a while, \"go on\" - but no one in the room moved..."
+    curly = "He said \u201cstop\u201d\u2014and then,\u00a0after a while, \u201cgo\u00a0on\u201d \u2013 but no one in the ro\u00adom moved\u2026"
+    chinese = "\u4eca\u5929\u5929\u6c14\u5f88\u597d\uff0c\u6211\u4eec\u4e00\u8d77\u53bb\u516c\u56ed\u6563\u6b65\u3002"
+    longer = "\u4ed6\u8bf4" + chinese.replace("\uff0c", "") + "\u7136\u540e\u56de\u5bb6"
+    accents = "\u00c9t\u00e9 comme hiver, le caf\u00e9 reste ouvert"
+    passages = decontaminate.Passages(["item", "chinese", "accents"], [item, chinese, accents])
+    found = [(i, passages.items[k], coverage) for i, k, coverage, _ in passages.leaks([curly, longer, accents.upper(), None, "caf"])]
+    assert found == [(0, "item", 1.0), (1, "chinese", 1.0), (2, "accents", 1.0)]
+
+
 def test_tiles_take_the_longest_match_first():
     a, b = np.arange(1, 21, dtype=np.uint64), np.r_[np.arange(11, 21), np.arange(1, 13)].astype(np.uint64)
     assert sorted(decontaminate.greedy_tiles(a, b, 3)) == [(0, 10, 12), (12, 2, 8)]

@@ -3,12 +3,16 @@
 A test passage counts as leaked if tiles, runs of words that the document
 shares with it, cover enough of its words.  Tiles may stand in any order, so
 a passage whose sentences were moved about is caught too.  Case, punctuation
-and white space do not matter.
+and white space do not matter.  In scripts written without spaces, such as
+Chinese, Japanese and Thai, every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,29 @@ MIN_TILE = 5            # words in the shortest tile
 MIN_COVERAGE = 0.8      # share of a test passage's words under tiles
 BLOCK_BYTES = 32 << 20  # benchmark text that one pass over the documents looks for
 
+NOT_ASCII = re.compile(r"[^\x00-\x7f]")
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Tai, Balinese, Javanese, Chinese and Japanese.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\ua980-\ua9ff\uaa60-\uaa7f\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]")
+
+
+@cache
+def _spaced(char: str) -> str:
+    """A non-ASCII character with blanks where words end: letters, digits and their accents stay, other signs become a blank."""
+    kind = unicodedata.category(char)
+    if char.isalnum():
+        return f" {char} " if UNSPACED.match(char) else char
+    if kind == "Cf" and char != "\u200b":  # soft hyphens and joiners stand inside words; the zero-width space ends one
+        return ""
+    return char if kind[0] == "M" else " "
+
+
+def plain_words(text: str | None) -> str:
+    """The text in lower case, with only ASCII signs and blanks left between its words."""
+    text = (text or "").lower()
+    return text if text.isascii() else NOT_ASCII.sub(lambda found: _spaced(found[0]), text)
+
 
 def greedy_tiles(test: np.ndarray, text: np.ndarray, min_tile: int = MIN_TILE) -> list[tuple[int, int, int]]:
     """Tiles (start in test, start in text, length) of two arrays of word hashes.
@@ -71,7 +98,7 @@ class Passages:
 
     def __init__(self, items: list, texts: list[str | None], min_tile: int = MIN_TILE, min_coverage: float = MIN_COVERAGE):
         self.items, self.min_tile, self.min_coverage = items, min_tile, min_coverage
-        words = Words([(t or "").lower().encode("utf-8", "surrogatepass") for t in texts], BETWEEN_LETTERS)
+        words = Words([plain_words(t).encode("utf-8", "surrogatepass") for t in texts], BETWEEN_LETTERS)
         self.words = [words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
         first, seeds = words.ngrams(min_tile)
         order = np.argsort(seeds, kind="stable")
@@ -81,7 +108,7 @@ class Passages:
 
     def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int]]:
         """Text, passage, coverage and longest tile of every leak."""
-        for at, run in in_chunks(None if t is None else t.lower() for t in texts):
+        for at, run in in_chunks(map(plain_words, texts)):
             words = Words(run, BETWEEN_LETTERS)
             first, hashes = words.ngrams(self.min_tile)
             hit = np.isin(hashes, self.seeds)
