@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tickerlens.llm import archives, decontaminate, importance, mixing, simhash, substrings, tokens, topk, toxicity
+from tickerlens.llm import archives, decontaminate, importance, mixing, queries, simhash, substrings, tokens, topk, toxicity
 from tickerlens.llm.main_text import Page, main_text
 
 RNG = random.Random(5)
@@ -204,6 +204,14 @@ def test_importance_prefers_text_like_the_target(spark):
     assert len(kept) == 41 and len(kept & set(range(50))) >= 38
 
 
+def test_every_good_document_counts_for_the_target(spark, tmp_path):
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 7).alias("text"))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    ratios = queries.target_sample(spark, str(tmp_path)).agg(F.min("log_ratio"), F.max("log_ratio")).first()
+    assert tuple(ratios) == (0, 0)  # the target is the whole table, so no word is more likely in it
+
+
 def test_mixing_meets_targets(spark):
     kinds = [("up", ["u1", "u2", "u3"]), ("down", ["d1", "d2", "d3"])]
     rows = [(i, " ".join(RNG.choices(kinds[i % 5 == 0][1], k=20 + i)), kinds[i % 5 == 0][0]) for i in range(200)] + [(900, None, "up"), (901, "", None)]

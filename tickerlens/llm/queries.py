@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm import decontaminate, importance, main_text, mixing, simhash, substrings, tokens, topk, toxicity
-from tickerlens.llm.tables import drawn_labels
 
 #: Wanted share of tokens per labelled domain.
 DOMAIN_TARGETS = {"clean": 0.95, "junk": 0.05, "toxic": 0.0}
-#: Labelled documents that stand for the target text.
-TARGET_ROWS = 50_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,7 +65,7 @@ def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good and not toxic, eight in ten."""
     good = table(spark, folder, "labels").where("quality > 0 and not coalesce(toxic, 0) > 0").select("doc_id").distinct()
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    return importance.resample(documents, documents.join(drawn_labels(good, TARGET_ROWS), "doc_id", "left_semi"), 0.8)
+    return importance.resample(documents, documents.join(good, "doc_id", "left_semi"), 0.8)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
