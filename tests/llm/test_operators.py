@@ -140,6 +140,17 @@ def test_token_counts_equal_the_library(spark):
     assert counter.prefix_counts(word) == [len(counter.tokenizer.encode(word[:i]).ids) for i in range(1, len(word) + 1)]
 
 
+def test_running_tokens_answer_any_budget_and_cut(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counter = tokens.PrefixCounter(path)
+    texts = ["", None, " internationalisation thnd " * 50, prose(300)]
+    kept = tokens.running_tokens(documents(spark, texts), path).select("doc_id", "running_tokens").cache()
+    for limit in (0, 7, 100, 10_000):
+        found = kept.select("doc_id", tokens.words_within(F.col("running_tokens"), limit), tokens.tokens_of_first(F.col("running_tokens"), limit)).collect()
+        assert {i: (within, cut) for i, within, cut in found} == {
+            i: (counter.count(t, limit)[1], counter.count(" ".join((t or "").split()[:limit]))[0]) for i, t in enumerate(texts)}
+
+
 def test_top_matches(spark):
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in np.round(rng.normal(0, 1, 8), 1)] for _ in range(300)]

@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -118,14 +118,17 @@ class PrefixCounter:
         self.words[word] = total
         return total
 
+    def word_counts(self, text: str | None) -> list[int]:
+        """Tokens of each word of the text."""
+        known = self.words.get
+        return [n if (n := known(w)) is not None else self._count_word(w) for w in (text or "").encode("utf-8", "surrogatepass").split()]
+
     def count(self, text: str | None, budget: int | None = None) -> tuple[int, int]:
         """Tokens of the text, and how many of its leading words fit the budget."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        known = self.words.get
-        counts = [n if (n := known(w)) is not None else self._count_word(w) for w in words]
+        counts = self.word_counts(text)
         total = sum(counts)
         if budget is None or total <= budget:
-            return total, len(words)
+            return total, len(counts)
         return total, int(np.searchsorted(np.cumsum(counts), budget, side="right"))
 
 
@@ -151,3 +154,32 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, budget: int) -> Data
     others = [c for c in documents.columns if c not in ("n_tokens", "n_words_within")]
     both = documents.select(*others, counts("text").alias("token_counts_of_text"))
     return both.select(*others, "token_counts_of_text.*")
+
+
+def running_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``running_tokens``: for each word of the text, the tokens up to its end.
+
+    Stored once, the array answers every budget and every cut through
+    ``words_within`` and ``tokens_of_first`` without encoding a text again.
+    Texts and tokenizer are as in ``count_tokens``; a text without words has
+    an empty array.
+    """
+
+    @F.pandas_udf("array<long>")
+    def running(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = _counter(tokenizer_path)
+        for texts in batches:
+            yield pd.Series([np.cumsum(counter.word_counts(t), dtype=np.int64) for t in texts], dtype=object)
+
+    return documents.withColumn("running_tokens", running("text"))
+
+
+def words_within(running: Column, budget: Column | int) -> Column:
+    """How many leading words of a text fit the budget, from its running token counts."""
+    return F.size(F.filter(running, lambda tokens: tokens <= budget))
+
+
+def tokens_of_first(running: Column, n_words: Column | int) -> Column:
+    """Tokens of the first words of a text, or of the whole text if it has fewer, from its running token counts."""
+    last = F.least(F.lit(n_words), F.size(running))
+    return F.when(last > 0, F.get(running, last - 1)).otherwise(0)
