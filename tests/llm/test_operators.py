@@ -64,6 +64,13 @@ def test_near_duplicates(spark):
     assert [found[i].component_id for i in range(len(texts))] == group
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    first, other, last = prose(60), prose(60), prose(60)
+    rows = [(1, first), (1, first), (2, first), (2, other), (3, last), (None, last), (None, last)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, other), (3, last), (None, last), (None, last)], key=str)
+
+
 def test_near_pairs_finds_every_pair_within_three_bits(spark):
     base = [RNG.getrandbits(64) for _ in range(40)]
     values = {b ^ sum(1 << k for k in RNG.sample(range(64), n)) for b in base for n in (0, 1, 2, 3, 4)}

@@ -118,8 +118,17 @@ def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group; rows with a null doc_id all stay."""
-    groups = near_duplicates(documents, shingle)
-    mark = free_name(documents, "dropped_id")
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(mark)).distinct()
-    return documents.join(dropped, documents["doc_id"] == dropped[mark], "left_anti")
+    """Keep one row of every group, that with the smallest doc_id; rows with a null doc_id all stay.
+
+    Rows are told apart by a number stored with them, not by doc_id.  So of a
+    row that the table holds twice one goes, and a text that shares its doc_id
+    with a copy of another document stays.
+    """
+    row = free_name(documents, "row_number")
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    named = numbered.where("doc_id is not null")
+    groups = near_duplicates(named.select(F.col(row).alias("doc_id"), "text"), shingle).select(F.col("doc_id").alias(row), "component_id")
+    members = stored(groups.join(named.select(row, "doc_id"), row), "members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first")).select(F.col(f"first.{row}").alias(row))
+    dropped = members.select(row).join(kept, row, "left_anti")
+    return numbered.join(dropped, row, "left_anti").select(*documents.columns)
