@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import decontaminate, importance, main_text, mixing, simhash, substrings, tokens, topk, toxicity
+from tickerlens.llm import (
+    alignment, decontaminate, hard_negatives, importance, main_text, mixing, secret_scan, simhash, substrings, tokens, topk, toxicity)
 
 #: Wanted share of tokens per labelled domain.
 DOMAIN_TARGETS = {"clean": 0.95, "junk": 0.05, "toxic": 0.0}
@@ -84,3 +85,25 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others: query_id, rank, vec_id and score."""
     return topk.top_matches(table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document: tokens, groups, links and a SHA-256 of the groups."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokens(table(spark, folder, "documents").select("doc_id", "text"), *paths, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many each rule finds, a SHA-256 of those spans, and all spans with the learned ones."""
+    found = secret_scan.scan_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    by_rule = F.filter("spans", lambda s: s.kind != secret_scan.LEARNED)
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    many = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(many, secret_scan.RULES), F.sha2(text(by_rule).cast("binary"), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with one label in seven set wrong, as noisy labels are."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    return hard_negatives.mine_negatives(table(spark, folder, "embeddings").select("vec_id", label, "embedding"), F.col("vec_id") % 100 == 0)
