@@ -222,6 +222,21 @@ def test_importance_prefers_text_like_the_target(spark):
     assert len(kept) == 41 and len(kept & set(range(50))) >= 38
 
 
+def test_documents_are_matched_by_id(spark):
+    rows = documents(spark, TEXTS * 30).unionByName(spark.createDataFrame([(None, "t", "x", 1), (3, "again", "x", 1)], "doc_id long, text string, cut_id string, n_removed int"))
+    ids = spark.createDataFrame([(i,) for i in (3, 3, 17, 200, 9999, None)], "doc_id int")
+    found = importance.matching(rows, ids)
+    assert found.columns == rows.columns and sorted(r.doc_id for r in found.collect()) == [3, 3, 17, 200]
+
+
+def test_documents_are_drawn_in_proportion_to_their_weights(spark):
+    rows = documents(spark, [f"n{i % 2} n{i % 2}" for i in range(6000)])
+    scored = importance.importance(rows, rows.where("doc_id % 10 < 4 or doc_id % 2 = 0"), evidence=3).toPandas()
+    even, odd = (scored[scored.doc_id % 2 == k] for k in (0, 1))
+    gap = 3 * (even.log_ratio.iloc[0] - odd.log_ratio.iloc[0])
+    assert gap > 0.5 and (even.key.to_numpy() > odd.key.to_numpy()).mean() == pytest.approx(1 / (1 + np.exp(-gap)), abs=0.03)
+
+
 def test_every_good_document_counts_for_the_target(spark, tmp_path):
     rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 7).alias("text"))
     rows.write.parquet(f"{tmp_path}/documents.parquet")

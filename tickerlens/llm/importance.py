@@ -21,6 +21,7 @@ from tickerlens.llm.words import BETWEEN_WORDS, Words, in_chunks
 
 BUCKETS = 1 << 16
 BINS = 2048
+FILTER_BITS = 1 << 26   # 8 MB
 
 
 def _grams(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,13 +49,32 @@ def gram_counts(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def importance(documents: DataFrame, target: DataFrame, seed: int = 1) -> DataFrame:
+def matching(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose doc_id is among the ``ids``.
+
+    A bitmap of the hashed ids, of at most ``FILTER_BITS``, drops most others
+    where they are read, so that the exact join moves little more than the
+    texts it keeps.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(FILTER_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    ids = ids.select("doc_id").where("doc_id is not null").distinct()
+    bitmaps = F.broadcast(ids.groupBy(part.alias("part_of_filter")).agg(F.bitmap_construct_agg(bit).alias("bits_of_filter")))
+    byte = F.conv(F.hex(F.substring("bits_of_filter", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = documents.join(bitmaps, part == F.col("part_of_filter")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return likely.select(*documents.columns).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
+def importance(documents: DataFrame, target: DataFrame, seed: int = 1, evidence: float = 100) -> DataFrame:
     """doc_id, log_ratio and key of every document.
 
     ``log_ratio`` is the mean over the text's n-grams of log(target / raw
-    likelihood), so long texts do not win by length alone; without words it is
-    0.  ``key`` adds Gumbel noise drawn from a hash of doc_id and text, scaled
-    like the ratio's own spread of one n-gram in a hundred.
+    likelihood); without words it is 0.  The logarithm of a text's weight is
+    ``evidence`` times that mean: every text counts as if it had so many
+    n-grams, since with its full likelihood ratio a long text would be drawn
+    or left out for certain by its length alone.  ``key`` adds Gumbel noise to
+    the logarithm, drawn from a hash of doc_id and text.  Of two documents the
+    one with weight a then has the larger key with probability a / (a + b).
     """
     wanted, raw = gram_counts(target.select("text")), gram_counts(documents.select("text"))
     ratio = np.log((wanted + 1) / (wanted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
@@ -70,8 +90,8 @@ def importance(documents: DataFrame, target: DataFrame, seed: int = 1) -> DataFr
 
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12).cast("double") + 0.5) / F.lit(float(1 << 52))
     gumbel = -F.log(-F.log(even))
-    return documents.select("doc_id", ratios("text").alias("log_ratio"), (gumbel / 100).alias("noise")).select(
-        "doc_id", "log_ratio", (F.col("log_ratio") + F.col("noise")).alias("key"))
+    return documents.select("doc_id", ratios("text").alias("log_ratio"), gumbel.alias("noise")).select(
+        "doc_id", "log_ratio", (evidence * F.col("log_ratio") + F.col("noise")).alias("key"))
 
 
 def kth_largest(values: DataFrame, k: int) -> float:

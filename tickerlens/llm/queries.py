@@ -64,9 +64,9 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good and not toxic, eight in ten."""
-    good = table(spark, folder, "labels").where("quality > 0 and not coalesce(toxic, 0) > 0").select("doc_id").distinct()
+    good = table(spark, folder, "labels").where("quality > 0 and not coalesce(toxic, 0) > 0").select("doc_id")
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    return importance.resample(documents, documents.join(good, "doc_id", "left_semi"), 0.8)
+    return importance.resample(documents, importance.matching(documents, good), 0.8)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
