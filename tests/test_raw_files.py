@@ -3,7 +3,8 @@
 from tests.compare import normalized
 from tests.conftest import data_dir
 from tickerlens.__main__ import main
-from tickerlens.plans import batch
+from tickerlens.plans import batch, raw_files
+from tickerlens.sources.csv import scan_quotes_csv
 from tickerlens.sources.export_files import read_export_files
 from tickerlens.sources.sinks import sink_csv
 from tickerlens.sources.tables import read_table
@@ -37,3 +38,14 @@ def test_csv_keeps_blanks_at_the_ends_of_texts(spark, tmp_path):
     sink_csv(spark.createDataFrame(rows, "row_id long, ticker string, name string, sector string, industry string"), f"{tmp_path}/out", "row_id")
     back = spark.read.option("header", True).csv(f"{tmp_path}/out").collect()
     assert [tuple(r) for r in back] == [("1", "A", " x ", "b ", None)]
+
+
+def test_listing_names_may_hold_line_breaks(spark, tmp_path):
+    # Made-up listing and prices; the quoted names hold a line break, a comma and doubled quotes.
+    (tmp_path / "stocks.csv").write_text('ticker,exchange,name,sector,industry\nAAA,NYSE,"ALPHA\nHOLDING, ""A"" INC.",TECH,"CHIPS\nAND MORE"\nBBB,NYSE,BETA,TECH,OIL\n')
+    (tmp_path / "prices.csv").write_text("ticker,open,close,adj_close,low,high,volume,date\n" + "".join(
+        f"{t},1,{c},1,1,3,5,2001-0{m}-01\n" for t in ("AAA", "BBB") for m, c in ((1, 1.0), (2, 2.0))))
+    report = raw_files.industry_report_from_csv(spark, f"{tmp_path}/stocks.csv", f"{tmp_path}/prices.csv", f"{tmp_path}/out").collect()
+    assert [(r.top_gainer, r.industry_pct_change) for r in sorted(report, key=lambda r: r.top_gainer)] == [("AAA", 100.0), ("BBB", 100.0)]
+    merged = scan_quotes_csv(spark, f"{tmp_path}/out/quotes_csv")
+    assert merged.count() == 4 and {r.name for r in merged.collect()} == {'ALPHA\nHOLDING  "A" INC.', "BETA"}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +34,25 @@ def trend_kmeans(quotes: DataFrame, k: int = 8, seed: int = 1, min_year: int = 2
     """Cluster companies with k-means on their yearly return vectors.
 
     Returns ticker, cluster, n_years and distance (Euclidean distance to the
-    cluster centre).  With fewer companies than ``k``, each gets its own
-    cluster.  Spark ML trains on the distributed vectors; only the
-    k centres reach the driver.
+    cluster centre).  With at most ``k`` distinct vectors, each is a cluster of
+    its own.  Spark ML trains on the distributed vectors; only the k centres
+    reach the driver.
     """
     vectors = materialize(change_vectors(quotes, min_year))
     if vectors.isEmpty():
         return vectors.select("ticker", F.lit(0).alias("cluster"), "n_years",
                               F.lit(0.0).alias("distance")).limit(0)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    distinct = vectors.select(vector_to_array("features").alias("x")).distinct().limit(k + 1).collect()
+    if len(distinct) <= k:
+        numbers = F.array(*[F.array(*map(F.lit, x)) for x in sorted(row.x for row in distinct)])
+        place = F.array_position(numbers, vector_to_array(F.col("features")))
+        return vectors.select("ticker", (place - 1).cast("int").alias("cluster"), "n_years", F.lit(0.0).alias("distance"))
+    # Each step of the start looks again for vectors far from all centres chosen so far; with
+    # few distinct ones, two steps can end with fewer than k centres, which training cannot use.
+    model = KMeans(k=k, seed=seed, initSteps=10, featuresCol="features", predictionCol="cluster").fit(vectors)
     centres = model.clusterCenters()
     centre_arrays = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
     scored = model.transform(vectors).withColumn("_x", F.col("features"))
-    from pyspark.ml.functions import vector_to_array
     diff = F.zip_with(vector_to_array(F.col("_x")), F.element_at(centre_arrays, F.col("cluster") + 1),
                       lambda a, b: (a - b) * (a - b))
     dist = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v))

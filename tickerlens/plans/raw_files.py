@@ -22,7 +22,7 @@ def industry_report_from_csv(spark: SparkSession, stocks_path: str, prices_path:
     sink_csv(merged, f"{out_dir}/quotes_csv", index_column="row_id")
     report = industry.sort_industry_report(industry.industry_report(scan_quotes_csv(spark, f"{out_dir}/quotes_csv")))
     sink_csv(report, f"{out_dir}/industry_report")
-    return spark.read.schema(report.schema).option("header", True).option("escape", '"').csv(f"{out_dir}/industry_report")
+    return spark.read.schema(report.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(f"{out_dir}/industry_report")
 
 
 def import_tables(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
