@@ -62,7 +62,8 @@ def matching(documents: DataFrame, ids: DataFrame) -> DataFrame:
     bitmaps = F.broadcast(ids.groupBy(part.alias("part_of_filter")).agg(F.bitmap_construct_agg(bit).alias("bits_of_filter")))
     byte = F.conv(F.hex(F.substring("bits_of_filter", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = documents.join(bitmaps, part == F.col("part_of_filter")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return likely.select(*documents.columns).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    # An inner join, which equals a semi join here: Spark moves the latter before the filter.
+    return likely.select(*documents.columns).join(ids.hint("shuffle_hash"), "doc_id").select(*documents.columns)
 
 
 def importance(documents: DataFrame, target: DataFrame, seed: int = 1, evidence: float = 100) -> DataFrame:
