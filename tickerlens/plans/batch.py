@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.operators import annual, approx, history, industry, leaders, learning, prepare, quality, samples, similarity, trends
+from tickerlens.operators import annual, approx, history, industry, leaders, learning, prepare, quality, samples, similarity, time_joins, trends
 from tickerlens.operators.summary import ticker_year_summary as _ticker_year_summary
 from tickerlens.sources.tables import read_table
 
@@ -229,3 +229,7 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.industry_index(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "prices"))
+
+
+def shared_slumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_joins.shared_slumps(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "prices"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlens.operators import time_joins
 from tickerlens.session import materialize, new_work_dir
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, read_table
 from tickerlens.streaming import deliveries as feed
-from tickerlens.streaming import vendors
+from tickerlens.streaming import matches, vendors, weekly
 from tickerlens.streaming.feed import run_dedup, run_feed
 
 
@@ -87,3 +88,15 @@ def consolidated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.vendor_scorecard(read_table(spark, data_dir, "vendor_deliveries"), read_table(spark, data_dir, "vendor_precedence"))
+
+
+def last_known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_joins.last_known_prices(read_table(spark, data_dir, "vendor_deliveries"), _deliveries(spark, data_dir))
+
+
+def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly.weekly_bars(spark, feed_source(data_dir), new_work_dir(spark, "weekly-bars"))[0]
+
+
+def feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.feed_matches(spark, feed_source(data_dir), feed_source(data_dir, "vendor_deliveries"), new_work_dir(spark, "feed-matches"))

@@ -15,7 +15,8 @@ names start with ``_`` are invisible to plain Parquet reads of the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,3 +118,50 @@ def read_keyed_table(spark: SparkSession, path: str, schema: StructType,
                                   *[F.col(c) for c in values])).alias("_r")))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values]).select(
         *[f.name for f in schema.fields], *keep)
+
+
+@dataclass
+class KeyedTable:
+    """One upsert table with its keys and layout, compacted every ``compact_every`` batches.
+
+    ``partition_by`` names integer columns of the schema.  Rows of a batch
+    must be complete current values of their keys, as readers take the newest.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    partition_by: Sequence[str] = ()
+    compact_every: int = 50
+
+    def __post_init__(self) -> None:
+        make_dirs(self.spark, self.path)
+
+    def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
+        """Current rows, or those stored before a batch; ``where`` may test keys and partition columns."""
+        if before is not None:
+            earlier = F.col(BATCH_COLUMN) < before
+            where = earlier if where is None else where & earlier
+        return read_keyed_table(self.spark, self.path, self.schema, self.keys, self.partition_by, where)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
+        write_batch(rows.select(*self.schema.fieldNames()), self.path, batch_id, self.partition_by)
+        if (batch_id + 1) % self.compact_every == 0:
+            compact_keyed_table(self.spark, self.path, self.schema, self.keys, batch_id, self.partition_by)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+
+
+def process_available(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand all data that a stream has now to ``apply`` in micro-batches, from where the last run stopped."""
+
+    def apply_once_read(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    (stream.writeStream.foreachBatch(apply_once_read).option("checkpointLocation", f"{work_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
