@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.operators import annual, approx, history, industry, leaders, learning, prepare, quality, samples, similarity, time_joins, trends
+from tickerlens.operators import (
+    annual, approx, cube, history, industry, leaders, learning, prepare, quality, risk, samples, similarity, skyline, time_joins, trends)
 from tickerlens.operators.summary import ticker_year_summary as _ticker_year_summary
+from tickerlens.session import new_work_dir
 from tickerlens.sources.tables import read_table
 
 
@@ -233,3 +235,21 @@ def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_slumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_joins.shared_slumps(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "prices"))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.rolling_volatility(read_table(spark, data_dir, "prices"))
+
+
+def correlated_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.correlated_stocks(read_table(spark, data_dir, "prices"))
+
+
+def unbeaten_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return skyline.unbeaten_stocks(read_table(spark, data_dir, "prices"))
+
+
+def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'market-cube')}/totals"
+    cube.add_quotes(_quotes(spark, data_dir), path)
+    return cube.market_cube(cube.stored_totals(spark, path))

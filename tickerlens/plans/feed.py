@@ -8,6 +8,7 @@ from tickerlens.operators import time_joins
 from tickerlens.session import materialize, new_work_dir
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, read_table
 from tickerlens.streaming import deliveries as feed
+from tickerlens.streaming import bar_history as history
 from tickerlens.streaming import matches, vendors, weekly
 from tickerlens.streaming.feed import run_dedup, run_feed
 
@@ -100,3 +101,7 @@ def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.feed_matches(spark, feed_source(data_dir), feed_source(data_dir, "vendor_deliveries"), new_work_dir(spark, "feed-matches"))
+
+
+def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.bar_history(spark, feed_source(data_dir), new_work_dir(spark, "bar-history"))
