@@ -199,6 +199,28 @@ def test_main_text_keeps_articles_named_like_other_parts():
     assert Page(f"<article>{story}{inner}{dropped}</article>").text(None) == told + " Others did it too. Share prices"
 
 
+def test_main_text_leaves_out_remarks_adverts_and_notices_within_articles():
+    story = "<p>" + "Some running text of an article. " * 5 + "</p>"
+    told = Page(story).text(None)
+    remark = "<p>I could not agree more with what this article says about it.</p>"
+    for name in ("user-comments", "comment-thread", "ad-slot", "notice", "comments"):
+        assert Page(f"<article>{story}<div class='{name}'>{remark}</div></article>").text(None) == told
+    for name in ("comment", "comment-body", "comment-12"):
+        assert Page(f"<main>{story}<article class='{name}'>{remark}</article><article id='{name}'>{remark}</article></main>").text(None) == told
+    assert Page(f"<main><article class='post comments-open'>{story}</article></main>").text(None) == told
+
+
+def test_main_text_of_one_host_with_most_pages(spark, monkeypatch):
+    story = "<p>" + "Some running text of an article. " * 5 + "</p>"
+    rows = [(i, f"http://{'big.example' if i % 5 else f'small{i}.example'}/{i}", f"<body><div class='a'>{story}</div><div class='b'>{i}</div></body>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    plain = main_text(pages)
+    assert "BroadcastHashJoin" in (plan := plain._jdf.queryExecution().toString()) and "Exchange hashpartitioning" not in plan
+    monkeypatch.setattr("tickerlens.llm.main_text.HOSTS", 1)
+    both = [sorted(map(tuple, found.collect())) for found in (plain, main_text(pages))]
+    assert both[0] == both[1] and len(both[0]) == 60
+
+
 def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
     long, short = ("<p>" + "Some running text of an article. " * n + "</p>" for n in (30, 5))
     told, tail = Page(long).text(None), Page(short).text(None)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.tables import free_name
+from tickerlens.llm.tables import free_name, stored
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,12 +42,14 @@ AROUND_WORDS = {
     "cookie", "cookies", "disqus", "footer", "form", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-#: Of these, the words that inside an article may as well name its subject or a remark.
-SUBJECT_WORDS = {"form", "menu", "notice", "search"}
+#: Of these, the words that inside an article may as well name its subject.
+SUBJECT_WORDS = {"form", "menu", "search"}
+#: Of these, the words that mark what readers wrote, even where each remark is an article by its tag.
+READER_WORDS = {"comment", "comments", "commentlist", "replies"}
 #: Words that may stand beside them in the whole name of a part inside an article, as in "share-buttons"; "related-work" is text.
 PLAIN_WORDS = {
-    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "entry", "icons", "inner", "left", "link", "links", "list",
-    "main", "post", "posts", "right", "section", "site", "stories", "top", "wrap", "wrapper",
+    "area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "entry", "icons", "inner", "item", "left", "link", "links", "list",
+    "main", "post", "posts", "reader", "readers", "right", "section", "site", "slot", "stories", "thread", "threads", "top", "unit", "user", "users", "wrap", "wrapper",
 }
 #: Boxes that such a name can mark inside an article.
 BOXES = {"div", "section", "ul", "ol", "dl", "table"}
@@ -60,7 +62,7 @@ LAYOUT_WORDS = {"has", "no", "with", "without"}
 FORM_OR_ARTICLE = re.compile(r"<(?:(/form)|article|main|h1)\b", re.I)
 LONGEST_PATH = 1000  # characters after which a path goes on from its digest, so that deep nesting stays cheap
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "blockquote", "center"}
-SPREAD = 32  # tasks that the pages of one host are dealt to when they meet its winning path
+HOSTS = 50_000  # hosts whose paths every task holds, those with the most pages; at about 1 KB each
 HOLDS = 0.7  # share of its parent's text with which a container is preferred to the parent, if the rest is not text of the article
 RUNNING = 40  # characters outside links from which a block in a box of its own is running text
 
@@ -150,7 +152,9 @@ class Page:
         is_article = tag in ("article", "main") or any(w in ARTICLE_NAMES[kind] for kind, words in named for w in words)
         if tag not in ("html", "body", "main") and not is_frame:
             around = around or tag in AROUND or (tag == "header" and not in_article)
-            if not around and not is_article and tag not in HEADINGS:
+            if not around and is_article:
+                around = tag != "main" and any(part & READER_WORDS and part <= AROUND_WORDS | PLAIN_WORDS for part in parts)
+            elif not around and tag not in HEADINGS:
                 if in_article or tag == "section":  # the id of a section is often made from its heading
                     around = tag in BOXES and any(part & AROUND_WORDS - SUBJECT_WORDS and part <= AROUND_WORDS | PLAIN_WORDS for part in parts)
                 else:
@@ -235,7 +239,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has url and html.  Blocks stand in page order, joined by one
     blank.  Null, empty and textless pages give an empty text.  Pages without
     a readable host share their votes.  The vote is one small row per page, and
-    hosts of any size are counted by partial sums.
+    hosts of any size are counted by partial sums.  Pages stay where they are
+    read while the paths of the largest ``HOSTS`` hosts come to them; only
+    pages of smaller hosts beyond these are brought together by host.
     """
     host, path, usual = free_name(pages, "page_host"), free_name(pages, "main_path"), free_name(pages, "usual_length")
 
@@ -253,10 +259,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     proposals = proposals.asNondeterministic()  # else Spark reads every page once more for the filter below
     votes = (pages.select(named.alias(host), proposals("html").alias("p")).where("p.path is not null")
              .groupBy(host, F.col("p.path").alias(path)).agg(F.count("*").alias("pages"), F.sum("p.length").alias("length")))
-    dealt = free_name(pages, "page_deal")
-    winners = (votes.groupBy(host).agg(F.max(F.struct("pages", "length", path)).alias("w"))
-               .select(host, F.col(f"w.{path}").alias(path), (F.col("w.length") / F.col("w.pages")).alias(usual))
-               .withColumn(dealt, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    winners = stored(votes.groupBy(host).agg(F.max(F.struct("pages", "length", path)).alias("w"))
+                     .select(host, "w.pages", F.col(f"w.{path}").alias(path), (F.col("w.length") / F.col("w.pages")).alias(usual)), "host-paths")
     others = [c for c in pages.columns if c.lower() != "text"]
-    named_pages = pages.withColumn(host, named).withColumn(dealt, F.pmod(F.xxhash64("url", "html"), F.lit(SPREAD)).cast("int"))
-    return named_pages.join(winners, [host, dealt], "left").withColumn("text", texts("html", path, usual)).select(*others, "text")
+    read = lambda rows, paths: rows.join(paths.drop("pages"), host, "left").withColumn("text", texts("html", path, usual)).select(*others, "text")
+    named_pages = pages.withColumn(host, named)
+    if winners.count() <= HOSTS:
+        return read(named_pages, F.broadcast(winners))
+    large = stored(winners.orderBy(F.desc("pages"), host).limit(HOSTS), "large-hosts")
+    names = F.broadcast(large.select(host))
+    return read(named_pages.join(names, host, "left_semi"), F.broadcast(large)).unionByName(
+        read(named_pages.join(names, host, "left_anti"), winners.join(names, host, "left_anti")))
