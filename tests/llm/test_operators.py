@@ -278,6 +278,29 @@ def test_mixing_meets_targets(spark):
     assert tokens_by["up"] == pytest.approx(tokens_by["down"], rel=0.02)
 
 
+def test_mixing_meets_three_targets_and_tells_how_near(spark):
+    kinds = {"up": ["u1", "u2", "u3"], "down": ["d1", "d2", "d3"], "side": ["s1", "s2", "s3"]}
+    rows = []
+    for i in range(600):
+        kind = list(kinds)[(i % 10 > 5) + (i % 10 > 8)]
+        rows.append((i, " ".join(RNG.choices(kinds[kind] + [RNG.choice(sum(kinds.values(), []))], k=20 + i % 90)), kind, "mine"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string, rate string")
+    model = mixing.train_domains(table.select("doc_id", "text"), table.select("doc_id", "domain"))
+    targets = {"up": 2.0, "down": 1.0, "side": 1.0}
+    mixed = mixing.mix_domains(table, model, targets)
+    shares = {r.domain: (r.share, r.wanted) for r in mixing.domain_totals(mixed, targets).collect()}
+    assert shares.keys() == targets.keys() and all(share == pytest.approx(wanted, rel=0.01) for share, wanted in shares.values())
+    kept = mixing.mix_domains(table, model, targets, keep=table.columns)
+    assert kept.columns == [*table.columns, "n_tokens", "domains", "rate_"] and kept.where("rate = 'mine'").count() == 600
+
+
+def test_long_labelled_texts_are_learnt_from(spark):
+    rows = [(i, " ".join(RNG.choices(["up1", "up2"] if i % 2 else ["low1", "low2"], k=9000)), str(i % 2)) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.train_domains(table, table)
+    assert model.domains == ["0", "1"] and model.read(["up1 up2 up1"])[0][0, 1] > 0.8
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = b"HTTP/1.1 200 OK\r\nA: 1\r\n\r\n"
     payloads = [b"same", b"", b"same", b"\r\n\r\nWARC/1.0\r\n", bytes(range(256)), b""]

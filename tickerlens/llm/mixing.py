@@ -15,12 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.tables import drawn_labels, stored
+from tickerlens.llm.tables import drawn_labels, free_name, stored
 from tickerlens.llm.words import BETWEEN_LETTERS, Words, in_chunks
 
 BUCKETS = 1 << 16
-MAX_ROWS, MAX_BYTES = 5000, 32_000  # labelled texts to train on, and the longest used for it
-STEPS = 60  # at most; descent ends when a step no longer changes the mix
+MAX_ROWS = 5000         # labelled texts to train on
+PIECE = 32_000          # characters; longer labelled texts are learnt from as one piece, drawn from the whole text
+NEAR = 1e-4             # descent ends when no domain misses its target by more than this share of all tokens
+STILL = 1e-5            # or when a step changes the rates by less, which is where nonnegative rates come no nearer
+STEPS = 40              # bound for targets that cannot be met; others take a few
 
 
 class DomainModel:
@@ -79,10 +82,12 @@ def train_domains(documents: DataFrame, labels: DataFrame) -> DomainModel:
     """Train on ``documents`` (doc_id, text) and ``labels`` (doc_id, domain).
 
     Rows with a null among these are left out.  At most ``MAX_ROWS`` labels
-    count, and of their texts those up to ``MAX_BYTES`` bytes.
+    count.  A text of more than ``PIECE`` characters is one example like any
+    other, so a piece of it is enough; a hash says where it starts.
     """
     known = labels.where("domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
-    texts = documents.where(F.octet_length("text") <= MAX_BYTES).select("doc_id", "text")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PIECE, F.lit(0)) + 1).cast("int")
+    texts = documents.where("text is not null").select("doc_id", F.substring("text", start + 1, F.lit(PIECE)).alias("text"))
     rows = texts.join(drawn_labels(known, MAX_ROWS), "doc_id").select("text", "domain").toPandas().sort_values(["text", "domain"])
     return DomainModel(rows["text"].tolist(), rows["domain"].tolist())
 
@@ -100,54 +105,73 @@ def _matrix(posterior: pd.Series, width: int) -> np.ndarray:
 
 
 def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float], steps: int = STEPS) -> list[np.ndarray]:
-    """The steps of projected gradient descent, each a pull per domain.
+    """The steps of projected gradient descent, each a pull per domain, until the targets are met or cannot be met better.
 
     ``members`` has tokens and posterior.  Minimises the squared distance
     between expected and wanted tokens per domain.  The gradient is taken per
     token, so that documents of equal membership get equal rates whatever
-    their length, and scaled by the inverse of the domains' overlap, which
-    makes unit steps stable.  A step sums one small vector over all documents;
-    since rates follow from the steps, none need be stored.
+    their length, and scaled by the inverse of the domains' overlap among the
+    documents still in use, so that a few steps suffice for targets that can
+    be met.  A step sums one small vector over all documents; since rates
+    follow from the steps, none need be stored.
     """
     weight = np.array([targets.get(d, 0.0) for d in domains])
     width, pulls = len(domains), []
+    if not width or weight.sum() <= 0:
+        return []
+
+    def sums() -> tuple[np.ndarray, float, np.ndarray]:
+        """Expected tokens per domain, how far the last step moved the rates, and the overlap."""
 
-    def sums(of_rates: bool) -> np.ndarray:
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(width if of_rates else width * width)
+            total = np.zeros(width + 1 + width * width)
             for batch in batches:
                 posterior, tokens = _matrix(batch["posterior"], width), batch["tokens"].to_numpy(float)
-                total += posterior.T @ (_rates(posterior, pulls) * tokens) if of_rates else (posterior.T @ (posterior * tokens[:, None])).ravel()
+                before = _rates(posterior, pulls[:-1])
+                after = np.maximum(before - posterior @ pulls[-1], 0) if pulls else before
+                overlap = posterior.T @ (posterior * (tokens * (after > 0))[:, None])
+                total += np.concatenate([posterior.T @ (after * tokens), [np.abs(after - before) @ tokens], overlap.ravel()])
             yield pd.DataFrame({"k": np.arange(len(total)), "value": total})
 
-        rows = members.mapInPandas(add, "k int, value double").groupBy("k").agg(F.sum("value").alias("value")).collect()
-        out = np.zeros(width if of_rates else width * width)
-        for row in rows:
+        out = np.zeros(width + 1 + width * width)
+        for row in members.mapInPandas(add, "k int, value double").groupBy("k").agg(F.sum("value").alias("value")).collect():
             out[row.k] = row.value
-        return out
+        return out[:width], out[width], out[width + 1 :].reshape(width, width)
 
-    if not width or weight.sum() <= 0:
-        return []
-    overlap = sums(False).reshape(width, width)
-    wanted = weight / weight.sum() * overlap.sum()  # a document's probabilities add up to one, so this is all tokens
-    inverse, before = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True), np.full(width, np.inf)
+    scale, before, everything = 1.0, np.inf, 0.0
     for _ in range(steps):
-        miss = sums(True) - wanted
-        if np.abs(miss - before).sum() <= 1e-3 * wanted.sum():  # as near as nonnegative rates come
+        expected, moved, overlap = sums()
+        everything = everything or overlap.sum()  # all rates are one at first, and a document's probabilities add up to one
+        miss = expected - weight / weight.sum() * everything
+        size = np.abs(miss).max(initial=0)
+        if size <= NEAR * everything or (pulls and moved <= STILL * everything):
             break
-        before = miss
-        pulls.append(inverse @ miss)
+        scale, before = scale / 2 if size > before else min(2 * scale, 1.0), size
+        pulls.append(scale * np.linalg.solve(overlap + 1e-5 * everything / width * np.eye(width), miss))
     return pulls
 
 
-def mix_domains(documents: DataFrame, model: DomainModel, targets: dict[str, float]) -> DataFrame:
-    """One row per document: doc_id, n_tokens, domain probabilities and its sampling rate.
+def domain_totals(mixed: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """How near a mix comes to its targets: domain, expected tokens, their share, and the wanted share."""
+    wanted = F.create_map(*[F.lit(x) for d, w in targets.items() for x in (d, w / sum(targets.values()))])
+    totals = mixed.select("rate", "n_tokens", F.explode("domains").alias("domain", "part")).groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_tokens") * F.col("part")).alias("tokens"))
+    everything = totals.agg(F.sum("tokens").alias("all_tokens"))  # one row; domains are few
+    return totals.join(F.broadcast(everything)).select("domain", "tokens", (F.col("tokens") / F.col("all_tokens")).alias("share"), F.coalesce(wanted[F.col("domain")], F.lit(0.0)).alias("wanted"))
+
+
+def mix_domains(documents: DataFrame, model: DomainModel, targets: dict[str, float], keep: list[str] | None = None) -> DataFrame:
+    """One row per document: doc_id, n_tokens, domain probabilities (domains) and its sampling rate (rate).
+
+    With ``keep``, these columns of ``documents`` are returned in place of
+    doc_id; an added column whose name is among them gets an underscore.
 
     ``targets`` gives each domain's wanted share of the expected tokens, whose
     total stays that of the input; a domain without a target is wanted
     nowhere, and a target without labelled rows is left out.  ``domains`` maps
     each domain to its probability.  Tokens are runs of letters and digits.
-    Rate 2 means twice on average, rate 0 never.  Empty and null texts have no
+    Rate 2 means twice on average, rate 0 never.  Since every text has some
+    probability of every domain, a target near 0 costs other domains texts;
+    ``domain_totals`` tells how near the mix comes.  Empty and null texts have no
     tokens; their probabilities are the domains' shares of the labelled rows.
     Every rate is 1 if there are no labelled rows or no wanted domain.
     """
@@ -159,7 +183,10 @@ def mix_domains(documents: DataFrame, model: DomainModel, targets: dict[str, flo
             posterior, counts = model.read(texts.tolist())
             yield pd.DataFrame({"tokens": counts, "posterior": list(posterior)})
 
-    members = stored(documents.select("doc_id", membership("text").alias("m")).select("doc_id", "m.*"), "membership")
+    keep = keep or ["doc_id"]
+    kept = documents.select(*keep)
+    both = documents.select(F.struct(*keep).alias("kept"), membership("text").alias("m")).select("kept", "m.*")
+    members = stored(both, "membership")
     pulls = fit_rates(members.select("tokens", "posterior"), model.domains, targets)
 
     @F.pandas_udf("double")
@@ -167,5 +194,5 @@ def mix_domains(documents: DataFrame, model: DomainModel, targets: dict[str, flo
         return pd.Series(_rates(_matrix(posterior, width), pulls))
 
     names = F.array(*[F.lit(d) for d in model.domains]).cast("array<string>")
-    return members.select("doc_id", F.col("tokens").alias("n_tokens"), F.map_from_arrays(names, "posterior").alias("domains"),
-                          rates("posterior").alias("rate"))
+    return members.select("kept.*", F.col("tokens").alias(free_name(kept, "n_tokens")), F.map_from_arrays(names, "posterior").alias(free_name(kept, "domains")),
+                          rates("posterior").alias(free_name(kept, "rate")))

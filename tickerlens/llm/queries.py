@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tickerlens.llm import (
     alignment, decontaminate, hard_negatives, importance, main_text, mixing, secret_scan, simhash, substrings, tokens, topk, toxicity)
 
-#: Wanted share of tokens per labelled domain.
-DOMAIN_TARGETS = {"clean": 0.95, "junk": 0.05, "toxic": 0.0}
+#: Wanted share of tokens per labelled domain; some toxic text is let in, as shares of it stand in clean texts too.
+DOMAIN_TARGETS = {"clean": 0.93, "junk": 0.05, "toxic": 0.02}
+#: The same once toxic documents are gone.
+CLEAN_TARGETS = {"clean": 0.95, "junk": 0.05}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,11 +53,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
-def domain_model(spark: SparkSession, folder: str) -> mixing.DomainModel:
-    """Trained on the labels table: a text is toxic, or else clean or junk by its quality."""
+def domain_model(spark: SparkSession, folder: str, domains: Iterable[str] = DOMAIN_TARGETS) -> mixing.DomainModel:
+    """Trained on those rows of the labels table that are of the given domains: a text is toxic, or else clean or junk by its quality."""
     labels = table(spark, folder, "labels").select(
         "doc_id", F.when(F.col("toxic") > 0, "toxic").when(F.col("quality") > 0, "clean").when(F.col("quality") == 0, "junk").alias("domain"))
-    return mixing.train_domains(table(spark, folder, "documents"), labels)
+    return mixing.train_domains(table(spark, folder, "documents"), labels.where(F.col("domain").isin(list(domains))))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
