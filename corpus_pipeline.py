@@ -1,7 +1,10 @@
 """From raw documents to a weighted training corpus, in stages.
 
 Each stage takes what the one before it kept, stored as a Parquet table, and
-returns documents with the same columns; the last adds a sampling rate.
+returns documents with the same columns.  The last adds to each document its
+number of tokens, its domains and the rate at which to sample it.  Columns
+besides doc_id, text and n_chars pass through every stage as they are,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -10,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm import decontaminate, mixing, queries, simhash, substrings, toxicity
-from tickerlens.llm.tables import stored
+from tickerlens.llm.tables import free_name, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = toxicity.train_toxicity(queries.table(spark, sf_dir, "documents"), queries.table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, "toxicity").where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,10 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; one left without any word goes."""
-    cut = substrings.remove_repeated_passages(docs)
+    others = [c for c in docs.columns if c != "text"]
+    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", F.struct(*others).alias("given")))
     left = cut.where("n_removed = 0 or n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.withColumn("n_chars", n_chars).select(*docs.columns)
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("given.n_chars"))
+        changed["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return left.select(*[(changed[c] if c in changed else F.col("given")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def weigh_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sampling rate per document for the wanted mix of domains."""
-    return mixing.mix_domains(docs, queries.domain_model(spark, sf_dir), queries.DOMAIN_TARGETS)
+    """The documents with a sampling rate each for the wanted mix of domains."""
+    model = queries.domain_model(spark, sf_dir, queries.CLEAN_TARGETS)
+    return mixing.mix_domains(docs, model, queries.CLEAN_TARGETS, keep=docs.columns)
 
 
 STAGES = [
