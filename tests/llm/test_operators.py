@@ -117,6 +117,27 @@ def test_toxicity_learns_words_and_stems(spark):
     assert len(toxicity.score_toxicity(documents(spark, TEXTS), toxicity.fit([], np.array([]))).collect()) == len(TEXTS)
 
 
+def test_toxicity_depends_on_word_order_and_most_words_have_vectors():
+    some = VOCABULARY[:60]
+
+    def text(i):
+        words, pair = RNG.choices(some, k=12), ["snarkol", "grumbly"] if i % 2 else ["grumbly", "snarkol"]
+        at = RNG.randrange(12)
+        return " ".join(words[:at] + pair + words[at:])
+
+    texts, labels = [text(i) for i in range(1000)], np.arange(1000) % 2 == 1
+    model = toxicity.fit(texts[:800], labels[:800])
+    assert ((model.score(texts[800:]) >= 0.5) == labels[800:]).mean() > 0.9
+    assert model._vectors(toxicity._features([" ".join(some).encode()])).any(1).all()
+
+
+def test_long_labelled_texts_teach_toxicity(spark):
+    rows = [(i, " ".join([prose(700), RNG.choice(["grumbly", "snarkol"]) if i % 2 else "w1"] * 12), i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table, table)
+    assert model.weights and model.base_rate == 0.5
+
+
 def test_gradients_match_differences():
     texts = [prose(12) + (" badword" if i % 2 else "") for i in range(60)]
     model = toxicity.fit(texts, np.arange(60) % 2 == 1, toxicity.Settings(steps=20))

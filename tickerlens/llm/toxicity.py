@@ -22,6 +22,7 @@ from tickerlens.llm.words import BETWEEN_LETTERS, Words, byte_hashes, in_chunks
 
 BUCKETS = 1 << 20
 GRAMS = (5, 7)
+EXCERPTS = 20
 
 
 @dataclass
@@ -29,14 +30,16 @@ class Settings:
     """Bounds of the training sample, window sizes and layer sizes."""
 
     max_rows: int = 6000        # labelled texts that training looks at
-    max_bytes: int = 32_000     # longer labelled texts are left out of training, not of scoring
+    max_length: int = 32_000    # characters; of longer labelled texts, training sees excerpts from start to end
     window: int = 48            # words in a window
     stride: int = 24            # words between the starts of two windows
     width: int = 6              # numbers in each of a word's two vectors
     hidden: int = 8             # states of the recurrent layer in each direction
-    min_rows: int = 5           # a feature counts only if this many labelled texts hold it
-    min_z: float = 4.5          # and if its share differs this clearly between the classes
+    min_rows: int = 5           # a word or n-gram has a vector of its own if this many labelled texts hold it
+    min_z: float = 4.5          # and starts as a hint if its share differs this clearly between the classes
     steps: int = 320        # training steps in all
+    pace: float = 0.01      # size of a step for the network and the hints
+    word_pace: float = 0.2  # share of the gradient that other vectors follow; rare ones so move little
     batch: int = 192            # windows in a training step
     rounds: int = 2             # times that each text's most toxic window is chosen anew
     seed: int = 7
@@ -70,13 +73,17 @@ def _features(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray, np.nda
 
 @dataclass
 class ToxicityModel:
-    """A trained network.  ``slots`` maps a feature's bucket to its row in a vector table; row 0 stays zero."""
+    """A trained network.
+
+    ``slots`` maps a feature's bucket to its row in a vector table; row 0
+    stays zero.  ``hints`` marks the rows that started as a hint.
+    """
 
     settings: Settings
     slots: list[np.ndarray] = field(default_factory=list)
+    hints: list[np.ndarray] = field(default_factory=list)
     weights: dict[str, np.ndarray] = field(default_factory=dict)
     base_rate: float = 0.0
-
     # -- the network ------------------------------------------------------
 
     def _direction(self, x: np.ndarray, mask: np.ndarray, way: str, keep: list | None) -> np.ndarray:
@@ -211,15 +218,16 @@ class ToxicityModel:
 
 
 def _choose_features(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets whose share of texts differs clearly between the classes, and their log-odds.
+    """Buckets that occur in enough texts, and the log-odds of those whose share of texts differs clearly between the classes.
 
-    ``bad`` and ``good`` count the texts of each class in which a bucket occurs.
+    ``bad`` and ``good`` count the texts of each class in which a bucket occurs;
+    the other buckets start at 0.
     """
     share = (bad + good) / (n_bad + n_good)
     z = (bad / n_bad - good / n_good) / np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_bad + 1 / n_good))
-    kept = np.flatnonzero((bad + good >= settings.min_rows) & (np.abs(z) >= settings.min_z))
+    kept = np.flatnonzero(bad + good >= settings.min_rows)
     odds = np.log((bad[kept] + 0.5) / (n_bad + 1)) - np.log((good[kept] + 0.5) / (n_good + 1))
-    return kept, np.clip(odds, -4, 4)
+    return kept, np.where(np.abs(z[kept]) >= settings.min_z, np.clip(odds, -4, 4), 0)
 
 
 def fit(texts: list[str], toxic: np.ndarray, settings: Settings | None = None) -> ToxicityModel:
@@ -254,8 +262,11 @@ def fit(texts: list[str], toxic: np.ndarray, settings: Settings | None = None) -
         slots = np.zeros(BUCKETS, np.int32)
         slots[kept] = np.arange(1, len(kept) + 1)
         model.slots.append(slots)
-        w[f"E{k}"] = rng.normal(0, 0.05, (len(kept) + 1, width)).astype(np.float32)
-        w[f"E{k}"][1:, 0] = odds / 2
+        hint = np.r_[False, odds != 0]
+        spread = np.where(hint, 0.05, (0.025, 0.005)[k])  # n-grams add up, so each starts smaller
+        w[f"E{k}"] = (rng.normal(0, 1, (len(kept) + 1, width)) * spread[:, None]).astype(np.float32)
+        w[f"E{k}"][1:, 0] += odds / 2
+        model.hints.append(hint)
         w[f"E{k}"][0] = 0
     draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
     for way in "fb":
@@ -326,7 +337,10 @@ def _step(model: ToxicityModel, features: tuple, truth: np.ndarray, moments: dic
         m, v = moments[k]
         m += 0.1 * (grad - m)
         v += 0.01 * (grad**2 - v)
-        w[k] -= 0.01 * (m / (1 - 0.9**steps)) / (np.sqrt(v / (1 - 0.99**steps)) + 1e-6)
+        change = model.settings.pace * (m / (1 - 0.9**steps)) / (np.sqrt(v / (1 - 0.99**steps)) + 1e-6)
+        if k in ("E0", "E1"):
+            change = np.where(model.hints[int(k[1])][:, None], change, model.settings.word_pace * m)
+        w[k] -= change
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | None = None) -> ToxicityModel:
@@ -334,11 +348,14 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings |
 
     ``documents`` has doc_id and text, ``labels`` has doc_id and toxic; rows
     with a null among these are left out.  At most ``settings.max_rows``
-    labels are used, so only that many texts leave the executors.
+    labels are used, so only that many texts leave the executors.  Of a long
+    text these are ``EXCERPTS`` pieces, evenly spread over all of it.
     """
     settings = settings or Settings()
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = documents.where(F.octet_length("text") <= settings.max_bytes).select("doc_id", "text")
+    size, length = settings.max_length // EXCERPTS, F.length("text")
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda k: F.substring("text", (k * (length - size) / (EXCERPTS - 1)).cast("int") + 1, F.lit(size)))
+    texts = documents.where("text is not null").select("doc_id", F.when(length > settings.max_length, F.array_join(pieces, " ")).otherwise(F.col("text")).alias("text"))
     sample = texts.join(drawn_labels(known, settings.max_rows), "doc_id").select("text", "toxic").toPandas()
     sample = sample.sort_values(["text", "toxic"])  # the order of rows is chance; training should not be
     return fit(sample["text"].tolist(), sample["toxic"].to_numpy() > 0, settings)
