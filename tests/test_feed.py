@@ -14,7 +14,8 @@ from tickerlens.streaming.feed import run_dedup, run_feed
 
 FEED_QUERIES = ["latest_deliveries", "dedup_deliveries", "delivery_delays", "delivery_corrections",
                 "daily_market_volume", "merge_deliveries_into_prices", "latest_close_per_ticker",
-                "consolidated_bars", "vendor_scorecard", "validate_deliveries", "stream_annual_stats", "stream_industry_report"]
+                "consolidated_bars", "vendor_scorecard", "validate_deliveries", "stream_annual_stats", "stream_industry_report",
+                "report_revisions"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.operators import (
-    annual, approx, cube, history, industry, leaders, learning, prepare, quality, risk, samples, similarity, skyline, time_joins, trends)
+    annual, approx, cube, history, industry, leaders, learning, momentum, prepare, quality, risk, samples, similarity, skyline, time_joins, trends)
 from tickerlens.operators.summary import ticker_year_summary as _ticker_year_summary
 from tickerlens.session import new_work_dir
 from tickerlens.sources.tables import read_table
@@ -253,3 +253,7 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'market-cube')}/totals"
     cube.add_quotes(_quotes(spark, data_dir), path)
     return cube.market_cube(cube.stored_totals(spark, path))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return momentum.momentum_backtest(read_table(spark, data_dir, "prices"))

@@ -9,7 +9,7 @@ from tickerlens.session import materialize, new_work_dir
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, read_table
 from tickerlens.streaming import deliveries as feed
 from tickerlens.streaming import bar_history as history
-from tickerlens.streaming import matches, silences, vendors, weekly
+from tickerlens.streaming import matches, revisions, silences, vendors, weekly
 from tickerlens.streaming.feed import run_dedup, run_feed
 
 
@@ -109,3 +109,7 @@ def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return silences.silent_tickers(spark, feed_source(data_dir), new_work_dir(spark, "silent-tickers"))[0]
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.report_revisions(_deliveries(spark, data_dir), read_table(spark, data_dir, "stocks"))
