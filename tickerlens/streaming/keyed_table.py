@@ -44,6 +44,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Rows in ranges of the layout columns and keys, so that few tasks write to each folder.
+
+    A folder with most of the rows is still written by many.
+    """
+    return rows.repartitionByRange(*dict.fromkeys([*partition_by, *keys])) if partition_by else rows
+
+
 COMPACTED_DIR = "_compacted"
 
 
@@ -92,7 +100,7 @@ def compact_keyed_table(spark: SparkSession, path: str, schema: StructType, keys
     extra = [c for c in partition_by if c not in schema.fieldNames()]
     current = read_keyed_table(spark, path, schema, keys, partition_by,
                                where=F.col(BATCH_COLUMN) <= through_batch, keep=extra)
-    writer = current.write.mode("overwrite")
+    writer = _gathered(current, partition_by, keys).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path.rstrip('/')}/{COMPACTED_DIR}/upto={through_batch}")
@@ -147,7 +155,8 @@ class KeyedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        write_batch(rows.select(*self.schema.fieldNames()), self.path, batch_id, self.partition_by)
+        rows = _gathered(rows.select(*self.schema.fieldNames()), self.partition_by, self.keys)
+        write_batch(rows, self.path, batch_id, self.partition_by)
         if (batch_id + 1) % self.compact_every == 0:
             compact_keyed_table(self.spark, self.path, self.schema, self.keys, batch_id, self.partition_by)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")

@@ -1,29 +1,33 @@
 """Bars of the main feed matched with the vendors' deliveries while both arrive.
 
-Both feeds are read as one stream and logged by the day on which a delivery
+Both feeds are read as one stream and logged by the week in which a delivery
 was received.  A micro-batch compares its deliveries with those logged for
-its own days and the days beside them, which are all that can match.  So
-matches do not depend on which feed is read first or how it is cut into
-batches, and a batch reads no more of the logs as they grow.
+the weeks within an hour of them, which are all that can match.  So matches
+do not depend on which feed is read first or how it is cut into batches, and
+a batch reads no more of the logs as they grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.sources.tables import PRICE_DELIVERIES_SCHEMA, VENDOR_DELIVERIES_SCHEMA
 from tickerlens.streaming.keyed_table import KeyedTable, process_available
 
 WITHIN_SECONDS = 3600
-LOGGED = ["delivery_id", "vendor_id", "ticker", "date", "close", "received_at", "day"]
+WEEK_SECONDS = 7 * 86_400
+
+
+def _week(seconds_later: int = 0) -> Column:
+    """Number of the week that holds the moment of receipt, or one so much later."""
+    return F.floor((F.unix_micros("received_at") + seconds_later * 1_000_000) / (WEEK_SECONDS * 1_000_000)).cast("int")
 
 
 def _log_rows(deliveries: DataFrame) -> DataFrame:
-    """The columns that matching needs, with the day of receipt as a number."""
+    """The columns that matching needs, with the week of receipt as a number."""
     vendor = F.col("vendor_id") if "vendor_id" in deliveries.columns else F.lit(None).cast("long").alias("vendor_id")
-    day = F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int").alias("day")
-    return deliveries.select("delivery_id", vendor, "ticker", "date", "close", "received_at", day)
+    return deliveries.select("delivery_id", vendor, "ticker", "date", "close", "received_at", _week().alias("week"))
 
 
 def match_deliveries(main: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -49,14 +53,13 @@ def feed_matches(spark: SparkSession, main_source: str, vendor_source: str, work
     rewrites its own rows.
     """
     empty = [_log_rows(spark.createDataFrame([], s)) for s in (PRICE_DELIVERIES_SCHEMA, VENDOR_DELIVERIES_SCHEMA)]
-    logs = [KeyedTable(spark, f"{work_dir}/{name}", rows.schema, ["delivery_id"], ["day"]) for name, rows in zip(("main_log", "vendor_log"), empty)]
+    logs = [KeyedTable(spark, f"{work_dir}/{name}", rows.schema, ["delivery_id"], ["week"]) for name, rows in zip(("main_log", "vendor_log"), empty)]
     found = KeyedTable(spark, f"{work_dir}/matches", match_deliveries(*empty).schema, ["delivery_id", "vendor_delivery_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         main, vendors = (log.write(batch.where(F.col("from_vendor") == kind).dropDuplicates(["delivery_id"]), batch_id) for log, kind in zip(logs, (False, True)))
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        near = F.col("day").isin(sorted({day + step for day in days for step in (-1, 0, 1)}))
-        earlier_main, earlier_vendors = (log.read(near, before=batch_id) for log in logs)
+        near = batch.select(F.explode(F.array(_week(-WITHIN_SECONDS), _week(WITHIN_SECONDS))).alias("week")).distinct().collect()  # bounded by the calendar
+        earlier_main, earlier_vendors = (log.read(F.col("week").isin([row.week for row in near]), before=batch_id) for log in logs)
         pairs = match_deliveries(main, vendors.unionByName(earlier_vendors)).unionByName(match_deliveries(earlier_main, vendors))
         found.write(pairs, batch_id)
 
