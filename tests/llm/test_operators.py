@@ -344,6 +344,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert archives.warc_date("2001") == "2001-01-01T00:00:00Z" and len(archives.digest(hashlib.sha1().digest())) == 32
 
 
+def test_revisits_name_the_first_record_with_their_payload(spark):
+    payloads = [b"hot" if i % 3 else bytes([i]) * (i % 5) for i in range(90)]
+    rows = [(f"r{i:02}", "response", "", f"u{i}", None, None, b"", p, len(p), archives.digest(p)) for i, p in enumerate(payloads)]
+    marked = archives.mark_revisits(spark.createDataFrame(rows, archives.RECORDS).repartition(4), F.col("record_id"))
+    as_read = marked.withColumn("payload_bytes", F.when(F.col("type") == "response", F.col("payload_bytes")))
+    found = {r.key: (r.type, r.payload_bytes, r.payload_digest, r.refers_to) for r in archives.resolve_revisits(as_read, F.col("record_id")).collect()}
+    first = {p: f"r{i:02}" for i, p in reversed(list(enumerate(payloads)))}
+    again = {f"r{i:02}": first[p] != f"r{i:02}" for i, p in enumerate(payloads)}
+    assert found == {k: ("revisit" if again[k] else "response", len(p), archives.digest(p), first[p] if again[k] else None) for k, p in zip(again, payloads)}
+    orphans = archives.resolve_revisits(as_read.where("type = 'revisit'"), F.col("record_id")).collect()
+    assert len(orphans) == sum(again.values()) and all(r.refers_to is None and r.payload_bytes is None for r in orphans)
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     assert substrings.remove_repeated_passages(none).count() == 0

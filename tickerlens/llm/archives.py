@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.session import materialize
+
 #: Header fields by ARC version, as the format's description lists them.
 ARC_FIELDS = {
     "1": ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
@@ -201,9 +203,14 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
     """One row per record: ``key``, type, payload_bytes, payload_digest and refers_to, the key of the record revisited.
 
-    A revisit takes its length from the record it refers to.
+    A revisit takes its length from the record it refers to, or none if that is
+    not among the records.  What is needed of each record is stored first, so
+    archives are read once, and only revisits and what they refer to are joined.
     """
-    rows = records.select(key.alias("key"), "record_id", "type", "payload_bytes", "payload_digest", "refers_to")
-    firsts = rows.where("refers_to is null").select(F.col("record_id").alias("first_id"), F.col("key").alias("first_key"), F.col("payload_bytes").alias("first_bytes"))
-    joined = rows.join(firsts, rows["refers_to"] == firsts["first_id"], "left")
-    return joined.select("key", "type", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", F.col("first_key").alias("refers_to"))
+    rows = materialize(records.select(key.alias("key"), "record_id", "type", "payload_bytes", "payload_digest", "refers_to"))
+    own, again = rows.where("refers_to is null"), rows.where("refers_to is not null")
+    wanted = again.select(F.col("refers_to").alias("record_id")).distinct()
+    firsts = own.join(wanted, "record_id", "left_semi").select(F.col("record_id").alias("refers_to"), F.col("key").alias("first_key"), F.col("payload_bytes").alias("first_bytes"))
+    found = again.join(firsts, "refers_to", "left").select(
+        "key", "type", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", F.col("first_key").alias("refers_to"))
+    return own.select("key", "type", "payload_bytes", "payload_digest", F.lit(None).cast(rows.schema["key"].dataType).alias("refers_to")).unionByName(found)
