@@ -179,7 +179,10 @@ def test_running_tokens_answer_any_budget_and_cut(spark):
             i: (counter.count(t, limit)[1], counter.count(" ".join((t or "").split()[:limit]))[0]) for i, t in enumerate(texts)}
 
 
-def test_top_matches(spark):
+@pytest.mark.parametrize("query_block,rows_held", [(topk.QUERY_BLOCK, topk.ROWS_HELD), (2, 50)])
+def test_top_matches(spark, monkeypatch, query_block, rows_held):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(topk, "ROWS_HELD", rows_held)
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in np.round(rng.normal(0, 1, 8), 1)] for _ in range(300)]
     vectors[7], vectors[8], vectors[9], vectors[50], vectors[51] = None, [1.0, None] + [0.0] * 6, [float("nan")] * 8, vectors[51], vectors[51]

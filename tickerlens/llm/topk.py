@@ -8,14 +8,14 @@ bound and stops at the first below its k-th best score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 8192      # queries sent to the tasks at a time
+QUERY_BLOCK = 8192      # queries that a task answers together
 ROWS_HELD = 1 << 15     # rows that a task lays in ranges together
 RANGE = 128             # rows in a range
 SCALE = 256
@@ -75,8 +75,8 @@ class Best:
         self.scores[which] = np.take_along_axis(all_scores, order, 1)
         self.ids[which] = np.take_along_axis(all_ids, order, 1)
 
-    def search(self, ids: np.ndarray, rows: np.ndarray, pivots: np.ndarray, floor: np.ndarray) -> None:
-        """Score rows, range by range.  ``floor`` is a score that each query's k-th best surely reaches."""
+    def search(self, ids: np.ndarray, rows: np.ndarray, pivots: np.ndarray) -> None:
+        """Score rows, range by range; rows are laid beside the pivot that they are most like."""
         width = max(rows.shape[1], self.queries.shape[1])
         rows, queries, pivots = _fit(rows, width), _fit(self.queries, width), _fit(pivots, width)
         near = np.argmax(rows @ pivots.T, 1)
@@ -89,7 +89,7 @@ class Best:
         going = np.arange(len(queries))
         for step in range(len(starts)):
             nth = turn[going, step]
-            open_ = bounds[going, nth] >= np.maximum(self.scores[going, -1], floor[going])
+            open_ = bounds[going, nth] >= self.scores[going, -1]
             going, nth = going[open_], nth[open_]
             if not len(going):
                 break
@@ -106,68 +106,39 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     components count as floor(256 x).  Returns query_id, rank from 1, vec_id
     and score; equal scores go to the smaller vec_id, and with fewer other
     rows there are fewer ranks.  Scores beyond a long are cut to its range.
-    Unusable vectors (see ``quantised``) and null ids take no part.  Queries
-    are compared in blocks of ``QUERY_BLOCK``, so memory does not grow with
-    them.
+    Unusable vectors (see ``quantised``) and null ids take no part.
+
+    Queries and rows are dealt into blocks by their ids, and every pair of
+    blocks meets in a task of its own, so neither the driver nor a task ever
+    holds more than one block of each.
     """
-    spark = vectors.sparkSession
-    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    wanted = vectors.where(F.col("vec_id").isNotNull() & is_query).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    parts, ids, held = [], [], []
-
-    def searched() -> DataFrame:
-        valid, queries = quantised(held)
-        names = np.array(ids, np.int64)[valid]
-        first = Best(names, queries, k)  # the queries are rows too: their best among themselves is a floor
-        for at in range(0, len(queries), 512):
-            some = np.arange(at, min(at + 512, len(queries)))
-            first.add(some, names, _products(queries[some], queries))
-        return _search_rows(rows, spark.sparkContext.broadcast((names, queries, first.scores[:, -1])), k)
-
-    for row in wanted.toLocalIterator():
-        ids.append(row.vec_id)
-        held.append(row.embedding)
-        if len(ids) == QUERY_BLOCK:
-            parts.append(searched())
-            ids, held = [], []
-    if ids or not parts:
-        parts.append(searched())
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
+    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks"))
+    n_rows, n_queries = rows.agg(F.count("*"), F.count_if("asks")).first()
+    row_blocks, query_blocks = max(1, math.ceil(n_rows / ROWS_HELD)), max(1, math.ceil(n_queries / QUERY_BLOCK))
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = rows.where("asks").select("vec_id", "embedding", block(query_blocks).alias("query_block"), every(row_blocks).alias("row_block"))
+    searched = rows.select("vec_id", "embedding", every(query_blocks).alias("query_block"), block(row_blocks).alias("row_block"))
+    pair = ["query_block", "row_block"]
+    found = asked.groupBy(*pair).cogroup(searched.groupBy(*pair)).applyInArrow(
+        lambda queries, others: _search_block(queries, others, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search_rows(rows: DataFrame, shared, k: int) -> DataFrame:
-    """Each task's best rows for every query of one block."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, queries, floor = shared.value
-        if not len(names):
-            return
-        best = Best(names, queries, k)
-        pivots = queries[:: max(1, len(queries) // 64)]
-        ids, held = [], []
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_HELD):
-                part = batch.slice(at, ROWS_HELD)
-                ids += part.column(0).to_pylist()
-                held += part.column(1).to_pylist()
-                if len(ids) >= ROWS_HELD:
-                    _add_rows(best, ids, held, pivots, floor)
-                    ids, held = [], []
-        _add_rows(best, ids, held, pivots, floor)
-        reached = (best.ids < np.iinfo(np.int64).max) & (best.scores >= floor[:, None])
-        query, place = np.nonzero(reached)
-        limits = np.iinfo(np.int64)
-        scores = [min(max(int(s), limits.min), limits.max) for s in best.scores[query, place]]
-        yield pa.RecordBatch.from_arrays([pa.array(names[query]), pa.array(best.ids[query, place]), pa.array(scores, pa.int64())], names=["query_id", "vec_id", "score"])
-
-    return rows.mapInArrow(search, "query_id long, vec_id long, score long")
-
-
-def _add_rows(best: Best, ids: list[int], vectors: list, pivots: np.ndarray, floor: np.ndarray) -> None:
-    valid, rows = quantised(vectors)
-    if len(valid):
-        best.search(np.array(ids, np.int64)[valid], rows, pivots, floor)
+def _search_block(asked: pa.Table, searched: pa.Table, k: int) -> pa.Table:
+    """The best rows of one block for every query of another."""
+    (names, queries), (ids, rows) = (_usable(table) for table in (asked, searched))
+    best = Best(names, queries, k)
+    if len(names) and len(ids):
+        best.search(ids, rows, queries[:: max(1, len(queries) // 64)])
+    query, place = np.nonzero(best.ids < np.iinfo(np.int64).max)
+    limits = np.iinfo(np.int64)
+    scores = [min(max(int(s), limits.min), limits.max) for s in best.scores[query, place]]
+    return pa.table({"query_id": pa.array(names[query], pa.int64()), "vec_id": pa.array(best.ids[query, place], pa.int64()), "score": pa.array(scores, pa.int64())})
+
+
+def _usable(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and quantised vectors of the rows that can take part."""
+    valid, vectors = quantised(table["embedding"].to_pylist())
+    return np.array(table["vec_id"].to_pylist(), np.int64)[valid], vectors
