@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -72,3 +73,31 @@ def test_scan_keeps_rule_spans_and_adds_learned_ones(spark, tmp_path):
     assert sum("learned" in r.spans for r in found.values()) <= 3
     assert secret_scan.scan_secrets(rows.where("false")).count() == 0
     assert secret_scan.scan_secrets(rows.where("doc_id < 7")).select(F.explode("spans")).count() > 0
+
+
+def test_scanner_learns_from_every_candidate(spark, monkeypatch):
+    """Thresholds and weights follow from all rows, whatever their number and order."""
+    plain = [("the ", key(18, "ghijklmnop"), " of", False) for _ in range(900)]
+    known = [("token = ", key(32), "", True) for _ in range(60)]
+    rows = spark.createDataFrame(plain + known + known[:5], "before string, held string, after string, secret boolean")
+    settings = secret_scan.Settings(part=400, steps=100)
+    counted = []
+    calibrate = secret_scan._calibrate
+    monkeypatch.setattr(secret_scan, "_calibrate", lambda model, *columns: (counted.append(columns), calibrate(model, *columns)))
+    model = secret_scan.train_scanner(rows.repartition(3), settings)
+    back = lambda some: sum(zlib.crc32((r[1] if r[3] else "".join(r[:3])).encode()) % 4 == 0 for r in some)
+    _, _, secret, many = counted[0]
+    assert many[~secret].sum() == back(plain)
+    assert many[secret].sum() == 2 * back(known + known[:5])  # each also in other surroundings
+    again = secret_scan.train_scanner(rows.orderBy("held").coalesce(1), settings)
+    assert all((model.weights[k] == again.weights[k]).all() for k in model.weights) and model.thresholds == again.thresholds
+    assert model.accepts([("the ", key(32), " of"), ("token = ", key(18, "ghijklmnop"), "")]).tolist() == [True, False]
+
+
+def test_every_candidate_is_trained_on(monkeypatch):
+    seen = set()
+    gradients = secret_scan.SecretModel._gradients
+    monkeypatch.setattr(secret_scan.SecretModel, "_gradients", lambda self, codes, truth: (seen.update(map(bytes, codes)), gradients(self, codes, truth))[1])
+    rows = [("a ", key(20), "") for _ in range(10)] + [("b ", key(20, "xyz"), "") for _ in range(700)]
+    secret_scan._learn(secret_scan._untrained(secret_scan.Settings()), rows, np.arange(710) < 10, 1, np.random.default_rng(1))
+    assert {bytes(w) for r in rows for w in secret_scan.windows(*r)} <= seen
