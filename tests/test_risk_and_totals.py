@@ -50,6 +50,19 @@ def test_unbeaten_rows_in_parts_equal_brute_force(spark):
     assert_same(skyline.unbeaten_stocks(prices, part_rows=3), reference_sql("unbeaten_stocks"), data_dir("sf0.1"))
 
 
+def test_yearly_measures_shuffle_and_sort_the_prices_once(spark):
+    # Made-up prices: repeated days, missing tickers, dates and volumes, closes that don't count.
+    rows = [("A", "2001-01-02", 10.0, 5), ("A", "2001-01-02", 12.0, None), ("A", "2001-01-02", 12.0, 3), ("A", "2001-01-03", 6.0, 1), ("A", "2001-01-03", 3.0, 9),
+            ("A", "2001-01-04", 0.0, 99), ("A", "2001-01-05", None, 99), ("A", "2001-01-06", 18.0, None), ("A", "2002-01-02", 9.0, 2),
+            ("B", "2001-01-02", 5.0, None), (None, "2001-01-02", 4.0, 1), (None, "2001-01-03", 5.0, 1), ("C", None, 4.0, 2), ("C", None, 8.0, 7)]
+    prices = spark.createDataFrame(rows, "ticker string, date string, close double, volume long").withColumn("date", F.to_date("date"))
+    found = skyline.yearly_measures(prices)
+    assert {(r.ticker, r.year): tuple(r[m] for m in skyline.MEASURES) for r in found.collect()} == {
+        ("A", 2001): (50.0, -50.0, 14), ("A", 2002): (0.0, 0.0, 2), (None, 2001): (25.0, 0.0, 2), ("C", None): (0.0, 0.0, 7)}
+    plan = skyline.yearly_measures(read_table(spark, data_dir("sf0.001"), "prices"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count(" Sort [") == 1
+
+
 def test_quotes_are_added_to_stored_totals(spark, tmp_path):
     quotes = read_table(spark, data_dir("odd"), "quotes")
     for part in range(3):

Unbeaten stocks: shuffle and sort the daily prices once

Symptom: unbeaten_stocks moved nearly every price row over the network twice, 66 MB of shuffle for 36 MB of input.
Evidence: The plan merged repeated bars by ticker and date, then shuffled the same rows again by ticker and year for the highest close so far. On 1.5 million rows the first step dropped less than 1% of them.
Fix: Shuffle once by ticker and year and sort by date and close. The last row of a date then has its largest close, so the day's values, the highest close so far and the yearly totals all follow from that order. Repeated bars are now merged after the shuffle, and a ticker with many rows still spreads over its years.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 228 s, shuffle 0.67 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 922 -> 575 s, shuffle 4.08 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 306 -> 243 s, shuffle 0.67 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -15,13 +15,20 @@ PART_ROWS = 50_000      # stocks that one task compares
 
 
 def yearly_measures(prices: DataFrame) -> DataFrame:
-    """Per ticker and year the change, the worst fall from a highest close of that year, and the volume."""
-    days = prices.where(F.col("close") > 0).groupBy("ticker", "date").agg(F.max("close").alias("close"), F.max("volume").alias("volume"))
-    so_far = Window.partitionBy("ticker", "year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    """Per ticker and year the change, the worst fall from a highest close of that year, and the volume.
+
+    All of it follows from one order by date and close, in which the last row
+    of a date has its largest close, so the prices are shuffled and sorted once.
+    """
+    days = prices.where(F.col("close") > 0).select("ticker", F.year("date").alias("year"), "date", "close", "volume")
+    so_far = Window.partitionBy("ticker", "year").orderBy("date", "close").rowsBetween(Window.unboundedPreceding, 0)
+    same_day = Window.partitionBy("ticker", "year", "date").orderBy("close")
     close, peak = F.col("close"), F.col("peak")
     dated = F.struct("date", "close")
     first, last = F.min(dated)["close"], F.max(dated)["close"]
-    return (days.withColumn("year", F.year("date")).withColumn("peak", F.max("close").over(so_far)).groupBy("year", "ticker")
+    return (days.withColumn("peak", F.max("close").over(so_far))
+            .withColumns({"volume": F.max("volume").over(same_day.rowsBetween(Window.unboundedPreceding, 0)), "higher": F.lead("close").over(same_day)})
+            .where("higher is null").groupBy("ticker", "year")
             .agg((((last - first) / first) * 100).alias("pct_change"), F.min((close - peak) / peak * 100).alias("worst_fall_pct"), F.sum("volume").alias("total_volume"))
             .where("total_volume is not null"))
 
