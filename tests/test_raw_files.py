@@ -3,6 +3,7 @@
 from tests.compare import normalized
 from tests.conftest import data_dir
 from tickerlens.__main__ import main
+from tickerlens.operators import prepare
 from tickerlens.plans import batch, raw_files
 from tickerlens.sources.csv import scan_quotes_csv
 from tickerlens.sources.export_files import read_export_files
@@ -49,3 +50,21 @@ def test_listing_names_may_hold_line_breaks(spark, tmp_path):
     assert [(r.top_gainer, r.industry_pct_change) for r in sorted(report, key=lambda r: r.top_gainer)] == [("AAA", 100.0), ("BBB", 100.0)]
     merged = scan_quotes_csv(spark, f"{tmp_path}/out/quotes_csv")
     assert merged.count() == 4 and {r.name for r in merged.collect()} == {'ALPHA\nHOLDING  "A" INC.', "BETA"}
+
+
+def test_price_file_is_parsed_once_for_the_merged_file(spark, tmp_path, monkeypatch):
+    # Made-up prices: a repeated row, a missing close, volume and year, a stock that is not listed, and no ticker.
+    (tmp_path / "stocks.csv").write_text("ticker,exchange,name,sector,industry\nAAA,NYSE,ALPHA,TECH,CHIPS\nBBB,NYSE,BETA,N/A,\n")
+    (tmp_path / "prices.csv").write_text("ticker,open,close,adj_close,low,high,volume,date\n" + "".join(f"{row}\n" for row in (
+        "AAA,1,2,1,1,3,5,2001-01-01", "AAA,1,2,1,1,3,5,2001-01-01", "AAA,1,3,1,1,3,,2001-02-01", "BBB,1,,1,1,3,7,2001-01-01", "CCC,1,2,1,1,3,5,2001-01-01", ",1,2,1,1,3,5,2001-01-01")))
+    seen, prepare_quotes = [], prepare.prepare_quotes
+
+    def watched(stocks, prices):
+        seen.append((prices, prices.storageLevel))
+        return prepare_quotes(stocks, prices)
+
+    monkeypatch.setattr(prepare, "prepare_quotes", watched)
+    report = raw_files.industry_report_from_csv(spark, f"{tmp_path}/stocks.csv", f"{tmp_path}/prices.csv", f"{tmp_path}/out").collect()
+    assert {tuple(r) for r in report} == {("TECH", "CHIPS", 2001, 50.0, "AAA", 50.0, "AAA", 10), (None, None, 2001, None, None, None, "BBB", 7)}
+    (prices, kept), = seen
+    assert kept.useDisk and not kept.useMemory and not prices.storageLevel.useDisk

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.operators import industry, prepare
@@ -18,7 +19,10 @@ def industry_report_from_csv(spark: SparkSession, stocks_path: str, prices_path:
     Writes ``quotes_csv`` and ``industry_report`` below ``out_dir``, replacing
     them, and returns the report as stored.
     """
-    merged = prepare.prepare_quotes(scan_raw_csv(spark, stocks_path, "stocks"), scan_raw_csv(spark, prices_path, "prices"))
+    # Numbering goes over its input twice, to find ranges and to sort by them.  Prices parsed once are kept on disk until then.
+    prices = prepare.project_quote_columns(scan_raw_csv(spark, prices_path, "prices")).persist(StorageLevel.DISK_ONLY)
+    merged = prepare.prepare_quotes(scan_raw_csv(spark, stocks_path, "stocks"), prices)
+    prices.unpersist()
     sink_csv(merged, f"{out_dir}/quotes_csv", index_column="row_id")
     report = industry.sort_industry_report(industry.industry_report(scan_quotes_csv(spark, f"{out_dir}/quotes_csv")))
     sink_csv(report, f"{out_dir}/industry_report")
