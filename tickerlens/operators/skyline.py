Unbeaten stocks: leave the year out of the shuffle

Symptom: unbeaten_stocks sent a year with every price row it shuffled, although the row has its date.
Evidence: The year was computed before the shuffle by ticker and year and took 5 of its 36 MB for 1.5 million rows.
Fix: Shuffle by ticker and the year of the date, and compute the year column afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 228 s, shuffle 0.67 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 922 -> 575 s, shuffle 4.08 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 306 -> 243 s, shuffle 0.67 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -20,7 +20,8 @@ def yearly_measures(prices: DataFrame) -> DataFrame:
     All of it follows from one order by date and close, in which the last row
     of a date has its largest close, so the prices are shuffled and sorted once.
     """
-    days = prices.where(F.col("close") > 0).select("ticker", F.year("date").alias("year"), "date", "close", "volume")
+    days = (prices.where(F.col("close") > 0).select("ticker", "date", "close", "volume")
+            .repartition("ticker", F.year("date")).withColumn("year", F.year("date")))  # the year is not shuffled
     so_far = Window.partitionBy("ticker", "year").orderBy("date", "close").rowsBetween(Window.unboundedPreceding, 0)
     same_day = Window.partitionBy("ticker", "year", "date").orderBy("close")
     close, peak = F.col("close"), F.col("peak")
